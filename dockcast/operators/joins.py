@@ -1,0 +1,25 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on rows for a side we broadcast explicitly. Manifests of files and
+# station dictionaries stay far below it; anything larger joins by shuffle.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> int | None:
+    """Row count of ``df`` when it is at most ``limit``, else None (reads at most limit+1 rows)."""
+    n = df.limit(limit + 1).count()
+    return n if n <= limit else None
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its row count is proven at most ``max_rows``; else ``df`` unchanged.
+
+    Without the hint the planner (and AQE at run time) still chooses between a
+    broadcast and a shuffle join from measured sizes.
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) is not None else df
