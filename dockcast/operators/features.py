@@ -104,8 +104,13 @@ def design_matrix(features: DataFrame) -> DataFrame:
 
 
 def numbered_rows(features: DataFrame) -> DataFrame:
-    """Feature rows numbered from 0 by station id as text, then series order."""
-    order = [F.col("station_id").asc()] + series_order()
+    """Feature rows numbered from 0 by station id as text, then series order.
+
+    Rows tied in series order are interchangeable; they are further ordered by
+    their lags and target so that the numbering is reproducible.
+    """
+    extra = [F.col(c).asc_nulls_first() for c in ("lag_1", "lag_2", "lag_3", "target")]
+    order = [F.col("station_id").asc()] + series_order() + extra
     return global_positions(features, order, "position")
 
 

@@ -19,6 +19,10 @@ def global_positions(
     many identical rows spread over partitions), sorted within partitions, and
     numbered locally. A table of one row per partition turns the local numbers
     into global ones. Rows tied in ``order`` get distinct, interchangeable numbers.
+
+    The locally numbered rows are checkpointed to reliable storage, so that the
+    partition sizes and the rows they number come from the same materialized
+    data even when a task is retried.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -31,6 +35,7 @@ def global_positions(
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftrightunsigned("_mid", _IDX_BITS))
         .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _IDX_BITS))
+        .checkpoint(eager=True)
     )
     sizes = ranged.groupBy("_part").agg((F.max("_local") + 1).alias("_size"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
