@@ -47,7 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this cluster")
-        root = tempfile.mkdtemp(prefix="dockcast-")
+        # Local mode only: a stable per-user folder, so trained models are reused
+        # across sessions on this machine.
+        root = os.path.join(tempfile.gettempdir(), f"dockcast-{os.getuid()}")
+        os.makedirs(root, exist_ok=True)
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
@@ -61,3 +64,43 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def store_dir(spark: SparkSession, purpose: str, key: str) -> str:
     """A stable folder below the checkpoint root, addressed by a content key."""
     return os.path.join(checkpoint_root(spark), purpose, key)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def file_signatures(spark: SparkSession, path: str) -> list[str]:
+    """'relative path:size:modification time' of every file below ``path``."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    base = str(fs.makeQualified(p).toString())
+    out = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        full = str(st.getPath().toString())
+        out.append(f"{full[len(base):]}:{st.getLen()}:{st.getModificationTime()}")
+    return sorted(out)
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small completion marker folder at ``path``."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)

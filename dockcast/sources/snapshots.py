@@ -24,11 +24,9 @@ from pyspark.sql import functions as F
 from dockcast.functions.parsing import (
     epoch_to_wall_time,
     file_name,
-    is_valid_count,
-    is_whole_number,
+    is_null_count,
     normalize_station_id,
-    parse_count,
-    whole_number,
+    numeric_value,
 )
 from dockcast.operators.joins import broadcast_if_small, row_count_at_most
 
@@ -101,29 +99,52 @@ def classify_rows(raw: DataFrame, files: DataFrame) -> DataFrame:
     """
     snap = snapshot_files(files)
     rows = restrict_to_files(raw, snap).join(broadcast_if_small(snap), "file_id")
-    sid = normalize_station_id("station_id")
-    reason = (
-        F.when(~F.col("has_required_columns"), F.lit(MISSING_COLUMN))
-        .when(sid.isNull(), F.lit(NULL_STATION_ID))
-        .when(~is_whole_number("last_updated"), F.lit(BAD_LAST_UPDATED))
-        .when(
-            ~is_valid_count("num_bikes_available") | ~is_valid_count("num_docks_available"),
-            F.lit(BAD_COUNT),
-        )
-    )
-    return rows.select(
+    # Parse each cell once; the checks below only read the parsed columns.
+    parsed = rows.select(
         "file_id",
         "path",
         "file_year",
         "file_month",
+        "has_required_columns",
         F.col("station_id").alias("raw_station_id"),
         F.col("num_bikes_available").alias("raw_num_bikes_available"),
         F.col("num_docks_available").alias("raw_num_docks_available"),
         F.col("last_updated").alias("raw_last_updated"),
-        sid.alias("station_id"),
-        parse_count("num_bikes_available").alias("num_bikes_available"),
-        parse_count("num_docks_available").alias("num_docks_available"),
-        epoch_to_wall_time(whole_number("last_updated")).alias("last_updated"),
+        normalize_station_id("station_id").alias("station_id"),
+        numeric_value("num_bikes_available").alias("_b"),
+        numeric_value("num_docks_available").alias("_d"),
+        numeric_value("last_updated").alias("_t"),
+        is_null_count("num_bikes_available").alias("_b_null"),
+        is_null_count("num_docks_available").alias("_d_null"),
+    )
+
+    def whole(v: str):
+        return F.coalesce((F.col(v) == F.floor(F.col(v))), F.lit(False))
+
+    def count_ok(v: str):
+        x = F.col(v)
+        return whole(v) & (x >= F.lit(-(2**31))) & (x <= F.lit(2**31 - 1))
+
+    b_ok, d_ok = count_ok("_b"), count_ok("_d")
+    reason = (
+        F.when(~F.col("has_required_columns"), F.lit(MISSING_COLUMN))
+        .when(F.col("station_id").isNull(), F.lit(NULL_STATION_ID))
+        .when(~whole("_t"), F.lit(BAD_LAST_UPDATED))
+        .when(~(F.col("_b_null") | b_ok) | ~(F.col("_d_null") | d_ok), F.lit(BAD_COUNT))
+    )
+    return parsed.select(
+        "file_id",
+        "path",
+        "file_year",
+        "file_month",
+        "raw_station_id",
+        "raw_num_bikes_available",
+        "raw_num_docks_available",
+        "raw_last_updated",
+        "station_id",
+        F.when(~F.col("_b_null") & b_ok, F.col("_b").cast("int")).alias("num_bikes_available"),
+        F.when(~F.col("_d_null") & d_ok, F.col("_d").cast("int")).alias("num_docks_available"),
+        F.when(whole("_t"), epoch_to_wall_time(F.col("_t").cast("bigint"))).alias("last_updated"),
         reason.alias("reason"),
     )
 
