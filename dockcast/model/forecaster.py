@@ -104,11 +104,20 @@ def fit_forecaster(features: DataFrame, labels: list[str], params: TreeParams) -
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
-    """Adds the model's forecast as ``name``; helper columns are dropped."""
+    """Adds the model's forecast as ``name``; helper columns are dropped.
+
+    An existing ``prediction`` column (say, of another model) is kept as it is.
+    """
+    held = "_held_prediction"
+    clash = name != PREDICTION and PREDICTION in rows.columns
+    if clash:
+        rows = rows.withColumnRenamed(PREDICTION, held)
     out = model.transform(rows)
     helpers = [CODE_COL, VECTOR_COL] + [f"_x_{c}" for c in FEATURE_COLUMNS]
     out = out.drop(*helpers)
-    return out.withColumnRenamed(PREDICTION, name) if name != PREDICTION else out
+    if name != PREDICTION:
+        out = out.withColumnRenamed(PREDICTION, name)
+    return out.withColumnRenamed(held, PREDICTION) if clash else out
 
 
 def model_labels(model: PipelineModel) -> list[str]:
