@@ -72,6 +72,23 @@ def encode_stations(df: DataFrame, dictionary: DataFrame, *, strict: bool = True
     return joined.where(F.col("station_encoded").isNotNull())
 
 
+FEATURE_TABLE_SCHEMA = (
+    "station_id string, num_bikes_available int, num_docks_available int, last_updated timestamp_ntz, "
+    "station_encoded int, hour int, dayofweek int, month int, weekend boolean, lag_1 double, "
+    "lag_2 double, lag_3 double, target double"
+)
+
+
+def build_features_uncoded(rows: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Feature rows of one split without station codes (codes are applied when read)."""
+    d = with_lags_and_target(
+        rows.select("station_id", "num_bikes_available", "num_docks_available", "last_updated"), cfg
+    )
+    d = d.dropna(subset=[f"lag_{k}" for k in cfg.lags] + ["target"])
+    d = with_calendar(d, "last_updated")
+    return d.select(*[c for c in FEATURE_TABLE_COLUMNS if c != "station_encoded"])
+
+
 def build_features(
     rows: DataFrame, dictionary: DataFrame, cfg: ForecastConfig = DEFAULT, *, strict: bool = True
 ) -> DataFrame:

@@ -48,6 +48,11 @@ CLEAN_COLUMNS = (
     "file_year",
 )
 
+CLEAN_SCHEMA = (
+    "station_id string, num_bikes_available int, num_docks_available int, "
+    "last_updated timestamp_ntz, file_id bigint, file_year int"
+)
+
 # Largest file list pushed into the Parquet scan as an IN filter; beyond it the
 # manifest is only joined.
 PUSHDOWN_MAX_FILES = 20_000
