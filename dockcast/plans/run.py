@@ -60,11 +60,16 @@ class ForecastRun:
 
     @cached_property
     def train_rows(self) -> DataFrame:
-        return sel.training_split(self.raw, self.files, self.cfg)
+        """Typed training split, kept after first use: selection, dictionary and features reuse it.
+
+        A lost cached block is recomputed from its lineage, so the cache never
+        affects results.
+        """
+        return self.persisted(sel.training_split(self.raw, self.files, self.cfg))
 
     @cached_property
     def test_rows(self) -> DataFrame:
-        return sel.test_split(self.raw, self.files, self.cfg)
+        return self.persisted(sel.test_split(self.raw, self.files, self.cfg))
 
     # Selection --------------------------------------------------------------
     @cached_property
@@ -78,8 +83,11 @@ class ForecastRun:
     @cached_property
     def stations(self) -> DataFrame:
         """The selection (station_id, rank), computed once and kept in memory."""
-        chosen = sel.select_stations(self.raw, self.files, self.info, self.cfg)
-        return chosen.persist(StorageLevel.MEMORY_AND_DISK)
+        if self.cfg.postal_code is not None:
+            chosen = sel.stations_by_postal_code(self.info, self.cfg.postal_code, self.cfg.info_year)
+        else:
+            chosen = self.top_stations.select("station_id", "rank")
+        return sel.require_rows(chosen.persist(StorageLevel.MEMORY_AND_DISK), "station selection")
 
     @cached_property
     def selected_train_rows(self) -> DataFrame:
