@@ -12,7 +12,7 @@ from dockcast.operators.series import add_offsets, day_bucket
 from dockcast.model.requests import request_status
 from dockcast.plans.run import ForecastRun
 from dockcast.sources.station_info import latest_station_info, upsert_latest
-from dockcast.plans.sql_common import CLASSIFIED_CTE, FEATURES_CTE, with_ctes
+from dockcast.plans.sql_common import CLASSIFIED_CTE, FEATURES_CTE, NORMALIZED_ID, with_ctes
 
 
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -399,3 +399,26 @@ POSTAL_CODE_ACTIVITY_SQL = with_ctes(
 SELECT c.post_code, count(*) AS n_stations, CAST(sum(a.activity) AS BIGINT) AS activity
 FROM activity a LEFT JOIN codes c USING (station_id) GROUP BY c.post_code""",
 )
+
+FORECAST_REQUEST_CHECKS_SQL = with_ctes(
+    FEATURES_CTE,
+    """
+, checked AS (
+  SELECT r.*,
+    CASE WHEN r.station_id IS NULL OR r.hour IS NULL OR r.dayofweek IS NULL OR r.month IS NULL
+              OR r.weekend IS NULL OR r.num_docks_available IS NULL OR r.lag_1 IS NULL
+              OR r.lag_2 IS NULL OR r.lag_3 IS NULL OR r.weekend NOT IN (0, 1) THEN 'invalid_request'
+         WHEN """
+    + NORMALIZED_ID.replace("station_id", "r.station_id")
+    + """ NOT IN (SELECT station_id FROM dictionary)
+              OR """
+    + NORMALIZED_ID.replace("station_id", "r.station_id")
+    + """ IS NULL THEN 'unknown_station'
+         ELSE 'ok' END AS status
+  FROM forecast_requests r
+)
+SELECT status, count(*) AS n_requests,
+       count(*) FILTER (WHERE coalesce(hour < 0 OR hour > 23 OR dayofweek < 0 OR dayofweek > 6
+                                       OR month < 1 OR month > 12, false)) AS n_out_of_range
+FROM checked GROUP BY status""",
+)
