@@ -94,11 +94,23 @@ def forecaster_pipeline(labels: list[str], params: TreeParams) -> Pipeline:
     return Pipeline(stages=[indexer, layout, assembler, gbt])
 
 
+# Above this many training rows, MLlib keeps each row's tree node in a cached
+# column instead of shipping the trees to executors at every level.
+CACHE_NODE_IDS_MIN_ROWS = 1_000_000
+
+
 def fit_forecaster(features: DataFrame, labels: list[str], params: TreeParams) -> PipelineModel:
-    """Fits the forecaster on a feature table (label: ``target``)."""
+    """Fits the forecaster on a feature table (label: ``target``).
+
+    The node-id cache changes only how MLlib finds each row's node, not the
+    trees, so it is used where it pays: on large training sets.
+    """
     data = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return forecaster_pipeline(labels, params).fit(data)
+        pipeline = forecaster_pipeline(labels, params)
+        large = data.limit(CACHE_NODE_IDS_MIN_ROWS + 1).count() > CACHE_NODE_IDS_MIN_ROWS
+        pipeline.getStages()[-1].setCacheNodeIds(large)
+        return pipeline.fit(data)
     finally:
         data.unpersist()
 
