@@ -98,19 +98,37 @@ def forecaster_pipeline(labels: list[str], params: TreeParams) -> Pipeline:
 # column instead of shipping the trees to executors at every level.
 CACHE_NODE_IDS_MIN_ROWS = 1_000_000
 
+# Training rows per task of a tree-level pass. Every level of every tree is a
+# distributed job over the whole training set, so a fit runs thousands of short
+# jobs; tasks much smaller than this add scheduling time to each of them
+# without adding useful parallelism.
+ROWS_PER_FIT_PARTITION = 500_000
+
+
+def fit_partitions(n_rows: int, parallelism: int) -> int:
+    """Partitions for a fit over ``n_rows`` rows: one per ROWS_PER_FIT_PARTITION rows, at most ``parallelism``."""
+    wanted = -(-n_rows // ROWS_PER_FIT_PARTITION)
+    return max(1, min(wanted, max(1, parallelism)))
+
 
 def fit_forecaster(features: DataFrame, labels: list[str], params: TreeParams) -> PipelineModel:
     """Fits the forecaster on a feature table (label: ``target``).
 
-    The node-id cache changes only how MLlib finds each row's node, not the
-    trees, so it is used where it pays: on large training sets.
+    The training rows are cached once and counted; the count sizes the
+    partitions of the tree-level passes (narrow coalesce, no shuffle) and
+    decides on the node-id cache. Both set how MLlib schedules the work; the
+    model is the same up to the order of floating-point sums and, above about
+    65,000 rows, MLlib's per-partition sample of split candidates.
     """
     data = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        n_rows = data.count()
         pipeline = forecaster_pipeline(labels, params)
-        large = data.limit(CACHE_NODE_IDS_MIN_ROWS + 1).count() > CACHE_NODE_IDS_MIN_ROWS
-        pipeline.getStages()[-1].setCacheNodeIds(large)
-        return pipeline.fit(data)
+        pipeline.getStages()[-1].setCacheNodeIds(n_rows > CACHE_NODE_IDS_MIN_ROWS)
+        parallelism = data.sparkSession.sparkContext.defaultParallelism
+        parts = fit_partitions(n_rows, parallelism)
+        fit_data = data.coalesce(parts) if parts < data.rdd.getNumPartitions() else data
+        return pipeline.fit(fit_data)
     finally:
         data.unpersist()
 
