@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from dockcast.llm.common import documents, group_starts, text_chunks
 
 ANCHOR = 24
-GROUP_BYTES = 16 << 20  # text per group of documents, and per group of anchors
+GROUP_BYTES = 8 << 20  # text per group of documents, and per group of anchors
 PLACE_BITS = 32
 
 
@@ -109,7 +109,7 @@ def split_class(classes: np.ndarray, symbol: np.ndarray) -> np.ndarray:
     keys = classes.astype(np.uint64) << np.uint64(9) | symbol.astype(np.uint64)
     order = np.argsort(keys, kind="stable")
     new = np.r_[True, keys[order[1:]] != keys[order[:-1]]]
-    out = np.empty(len(keys), np.int64)
+    out = np.empty(len(keys), np.int32)
     out[order] = np.cumsum(new) - 1
     return out
 
@@ -128,7 +128,7 @@ def first_holders(key: np.ndarray, around: np.ndarray, doc: np.ndarray) -> np.nd
         right.append(split_class(right[-1], around[:, reach + k]))
     out = np.empty((len(key), reach + 1), np.int64)
     for o in range(reach + 1):  # o bytes right of the anchor, the rest left of it
-        both = left[reach - o] * len(key) + right[o]
+        both = left[reach - o].astype(np.int64) * len(key) + right[o]
         order = np.argsort(both, kind="stable")
         starts = group_starts(both[order])
         least = np.minimum.reduceat(doc[order], starts)
