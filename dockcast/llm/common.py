@@ -18,11 +18,24 @@ from pyspark.sql.types import StructType
 from dockcast.session import fresh_dir
 
 
+BATCH_BYTES = 4 << 20
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The ``documents`` table of a table folder."""
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after bounding the session's Arrow batches to ``BATCH_BYTES``.
+
+    By default a batch takes 10,000 rows, however long their texts are, on both sides
+    of each Python worker. A text above the bound travels alone, whole.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` once to shared storage and returns the written table.
 
@@ -33,7 +46,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_chunks(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Integer rows of the driver as a table that executors read without Python workers."""
+    kinds = {"int": pa.int32(), "bigint": pa.int64()}
+    columns = [x.split() for x in schema.split(", ")]
+    data = zip(*rows) if rows else [[]] * len(columns)
+    return spark.createDataFrame(pa.table({name: pa.array(x, kinds[kind]) for (name, kind), x in zip(columns, data)}))
+
+
+def text_chunks(batch: pa.RecordBatch, column: str, max_bytes: int = BATCH_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of a batch with the UTF-8 texts of ``column``, about ``max_bytes`` of text each.
 
     A single longer text is its own slice, whole. Null texts come as ``b""``.
@@ -69,7 +90,7 @@ def map_texts(
 
     names = [*keep, *StructType.fromDDL(schema).names]
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema.fields)
-    return docs.select(*keep, "text").mapInArrow(run, f"{kinds}, {schema}" if kinds else schema)
+    return in_small_batches(docs).select(*keep, "text").mapInArrow(run, f"{kinds}, {schema}" if kinds else schema)
 
 
 def ranks(df: DataFrame, key: str, order: Sequence[str], name: str, chunks: int = 256) -> DataFrame:

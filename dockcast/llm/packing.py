@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm.common import documents, map_texts, materialize, ranks
+from dockcast.llm.common import documents, map_texts, materialize, ranks, small_table
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -112,9 +112,7 @@ def pack(
     spark = docs.sparkSession
     cut = materialize(pieces(docs, path, size, payload, value), "packing")
     counts = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}
-    table = spark.createDataFrame(
-        places(pack_lengths(counts, size)), "len bigint, first bigint, last bigint, at bigint, offset bigint"
-    )
+    table = small_table(spark, places(pack_lengths(counts, size)), "len bigint, first bigint, last bigint, at bigint, offset bigint")
     ranked = ranks(cut, "length", ["doc_id", "start"], "rank")
     fits = (F.col("length") == F.col("len")) & F.col("rank").between(F.col("first"), F.col("last"))
     return ranked.join(F.broadcast(table), fits).select(

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm.common import documents, group_starts, materialize, text_chunks
+from dockcast.llm.common import documents, group_starts, in_small_batches, materialize, text_chunks
 
 WIDTH = 5  # words in a shingle
 BANDS = 3  # joint signatures, of two hash functions each
@@ -115,7 +115,7 @@ def _signatures(docs: DataFrame, span: int) -> DataFrame:
                 names=["key", "doc_id", "at", "of_id", "of_at"],
             )
 
-    slim = docs.where("doc_id is not null").select("doc_id", "text")
+    slim = in_small_batches(docs).where("doc_id is not null").select("doc_id", "text")
     return slim.mapInArrow(run, "key bigint, doc_id bigint, at bigint, of_id bigint, of_at bigint")
 
 
@@ -260,9 +260,11 @@ def without_repeats(docs: DataFrame, min_words: int = 50, similarity: float = 0.
         rows = zip(text, first, n)
         return pd.Series([drop_words(t.encode(), list(zip(f, k))).decode() for t, f, k in rows], dtype=object)
 
+    # As a call that must not be repeated, it runs once for both the column and the filter.
+    once = cleaned.asNondeterministic()
     joined = docs.join(spans, F.col("doc_id") == F.col("_of"), "left")
     untouched = joined.where("_spans is null").select(docs.columns)
-    new = joined.where("_spans is not null").withColumn("text", cleaned("text", "_spans.first_word", "_spans.n_words"))
+    new = joined.where("_spans is not null").withColumn("text", once("text", "_spans.first_word", "_spans.n_words"))
     if "n_chars" in docs.columns:
         new = new.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return untouched.union(new.where(F.length(F.trim("text")) > 0).select(docs.columns))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from dockcast.llm.common import documents, materialize
+from dockcast.llm.common import documents, in_small_batches, materialize
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -112,7 +112,7 @@ def judge(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRu
     rejected: most of what that host delivers breaks some rule. Null hosts form one
     host. An empty or null text has no words and fails. Repeated rows are judged each.
     """
-    counted = materialize(docs.select("doc_id", F.col(host).alias("host"), counts("text").alias("c")).select("doc_id", "host", "c.*"), "quality")
+    counted = materialize(in_small_batches(docs).select("doc_id", F.col(host).alias("host"), counts("text").alias("c")).select("doc_id", "host", "c.*"), "quality")
     verdicts = host_verdicts(counted, "host", rules.conditions(), rules.max_host_rate).withColumnRenamed("host", "of")
     return (
         counted.join(verdicts, F.col("host").eqNullSafe(F.col("of")), "left")
@@ -127,7 +127,7 @@ def sound(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRu
 
     Texts are counted twice, once for the hosts' rates and once to filter, and never shuffled.
     """
-    counted = docs.select(F.col(host).alias("host"), counts("text").alias("c")).select("host", "c.*")
+    counted = in_small_batches(docs).select(F.col(host).alias("host"), counts("text").alias("c")).select("host", "c.*")
     bad = host_verdicts(counted, "host", rules.conditions(), rules.max_host_rate).where("host_rejected")
     names = docs.columns
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(host).alias("host"), counts("text").alias("c"))

@@ -7,7 +7,7 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockcast.llm.common import documents, materialize, unsigned_crc32
+from dockcast.llm.common import documents, materialize, small_table, unsigned_crc32
 from dockcast.session import fresh_dir, list_names
 
 SLOTS = 8192
@@ -75,7 +75,7 @@ def rebalance(slot_bytes: dict[int, int], n_shards: int, before: dict[int, int]
 def save_map(spark: SparkSession, path: str, shard_of: dict[int, int]) -> int:
     """Writes the next version of a slot map below ``path`` and returns its number."""
     version = max(_versions(spark, path), default=0) + 1
-    rows = spark.createDataFrame(sorted(shard_of.items()), "slot int, shard int")
+    rows = small_table(spark, sorted(shard_of.items()), "slot int, shard int")
     rows.coalesce(1).write.parquet(f"{path}/version={version}")
     return version
 
@@ -110,7 +110,7 @@ def assign(docs: DataFrame, n_shards: int, map_path: str) -> DataFrame:
         shard = shard_of[slot]
         first.append((slot, shard, filled[shard]))
         filled[shard] += r["n"]
-    table = spark.createDataFrame(first, "of int, shard int, first bigint")
+    table = small_table(spark, first, "of int, shard int, first bigint")
     row = F.row_number().over(Window.partitionBy("slot").orderBy("doc_id", "text_crc32"))
     return (
         rows.withColumn("row", row)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm.common import documents, group_starts, text_chunks
+from dockcast.llm.common import documents, group_starts, in_small_batches, text_chunks
 
 ANCHOR = 24
 GROUP_BYTES = 8 << 20  # text per group of documents, and per group of anchors
@@ -156,7 +156,7 @@ def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     if length < ANCHOR:
         raise ValueError(f"strings must have at least {ANCHOR} bytes")
     spark = docs.sparkSession
-    slim = docs.select("doc_id", "text")
+    slim = in_small_batches(docs).select("doc_id", "text")
     total = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // GROUP_BYTES)
     reach = length - ANCHOR
