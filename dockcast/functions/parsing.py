@@ -19,10 +19,6 @@ WHOLE_ID_TEXT = r"^[0-9]+(\.0*)?$"
 # Cell texts that mean "no value" in a count column (compared upper-cased, after trimming).
 NULL_COUNT_WORDS = ["", "NA", "NAN", "NULL", "N/A"]
 
-_INT_MIN = -(2**31)
-_INT_MAX = 2**31 - 1
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -33,37 +29,12 @@ def numeric_value(c: str | Column) -> Column:
     return F.when(t.rlike(NUMERIC_TEXT), t.try_cast("double"))
 
 
-def is_whole_number(c: str | Column) -> Column:
-    """True when the text is numeric and its value is a whole number ('12.0' is)."""
-    v = numeric_value(c)
-    return F.coalesce(v.isNotNull() & (v == F.floor(v)), F.lit(False))
-
-
-def whole_number(c: str | Column) -> Column:
-    """BIGINT value of whole-number text, else null."""
-    return F.when(is_whole_number(c), numeric_value(c).cast("bigint"))
-
-
 def is_null_count(c: str | Column) -> Column:
     """True for a missing count: null, blank, NA, NaN, NULL or N/A in any case."""
     x = _col(c)
     return x.isNull() | F.upper(F.trim(x)).isin(NULL_COUNT_WORDS)
 
 
-def is_valid_count(c: str | Column) -> Column:
-    """A count cell is valid when it means null or holds an INT-sized whole number."""
-    v = numeric_value(c)
-    whole = is_whole_number(c) & (v >= _INT_MIN) & (v <= _INT_MAX)
-    return is_null_count(c) | whole
-
-
-def parse_count(c: str | Column) -> Column:
-    """INT value of a count cell; null for missing or malformed text."""
-    v = numeric_value(c)
-    ok = is_whole_number(c) & (v >= _INT_MIN) & (v <= _INT_MAX)
-    return F.when(~is_null_count(c) & ok, v.cast("int"))
-
-
 def normalize_station_id(c: str | Column) -> Column:
     """Canonical station id text.
 
@@ -89,11 +60,6 @@ def file_name(path: str | Column) -> Column:
     return F.regexp_extract(_col(path), r"([^/]*)$", 1)
 
 
-def day_of_week_monday0(ts: str | Column) -> Column:
-    """Weekday with Monday 0 .. Sunday 6."""
-    return F.weekday(_col(ts))
-
-
 def with_calendar(df, ts: str = "last_updated"):
     """Adds hour, dayofweek (Monday 0), month and weekend from a wall-clock time."""
     t = F.col(ts)

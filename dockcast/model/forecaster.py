@@ -20,8 +20,6 @@ Newton-step booster does.
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,15 +28,17 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dockcast.config import FEATURE_COLUMNS
+from dockcast.config import FEATURE_COLUMNS, ForecastConfig
 from dockcast.operators.features import dictionary_frame
-from dockcast.session import file_signatures, path_exists, store_dir, write_marker
+from dockcast.operators.selection import require_rows
+from dockcast.session import input_key, path_exists, store_dir, write_marker
 
 CODE_COL = "_station_code"
 VECTOR_COL = "_features"
 PREDICTION = "prediction"
+# Part of every stored model's key: raise it when ingest rules, features or the fit change.
+PIPELINE_VERSION = 1
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,9 @@ class TreeParams:
     learning_rate: float = 0.1
     max_depth: int = 10
     seed: int = 42
+    # Keep each row's tree node in a cached column instead of sending the trees to the
+    # executors at every level. Pays off for deep trees over very many rows.
+    cache_node_ids: bool = False
 
     def key(self) -> str:
         return f"t{self.n_estimators}_r{self.learning_rate}_d{self.max_depth}_s{self.seed}"
@@ -88,47 +91,20 @@ def forecaster_pipeline(labels: list[str], params: TreeParams) -> Pipeline:
         minInstancesPerNode=20,
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
-        cacheNodeIds=True,
+        cacheNodeIds=params.cache_node_ids,
         checkpointInterval=10,
     )
     return Pipeline(stages=[indexer, layout, assembler, gbt])
 
 
-# Above this many training rows, MLlib keeps each row's tree node in a cached
-# column instead of shipping the trees to executors at every level.
-CACHE_NODE_IDS_MIN_ROWS = 1_000_000
-
-# Training rows per task of a tree-level pass. Every level of every tree is a
-# distributed job over the whole training set, so a fit runs thousands of short
-# jobs; tasks much smaller than this add scheduling time to each of them
-# without adding useful parallelism.
-ROWS_PER_FIT_PARTITION = 500_000
-
-
-def fit_partitions(n_rows: int, parallelism: int) -> int:
-    """Partitions for a fit over ``n_rows`` rows: one per ROWS_PER_FIT_PARTITION rows, at most ``parallelism``."""
-    wanted = -(-n_rows // ROWS_PER_FIT_PARTITION)
-    return max(1, min(wanted, max(1, parallelism)))
-
-
 def fit_forecaster(features: DataFrame, labels: list[str], params: TreeParams) -> PipelineModel:
     """Fits the forecaster on a feature table (label: ``target``).
 
-    The training rows are cached once and counted; the count sizes the
-    partitions of the tree-level passes (narrow coalesce, no shuffle) and
-    decides on the node-id cache. Both set how MLlib schedules the work; the
-    model is the same up to the order of floating-point sums and, above about
-    65,000 rows, MLlib's per-partition sample of split candidates.
+    Every level of every tree is one pass over the rows, so they are cached for the fit.
     """
     data = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_rows = data.count()
-        pipeline = forecaster_pipeline(labels, params)
-        pipeline.getStages()[-1].setCacheNodeIds(n_rows > CACHE_NODE_IDS_MIN_ROWS)
-        parallelism = data.sparkSession.sparkContext.defaultParallelism
-        parts = fit_partitions(n_rows, parallelism)
-        fit_data = data.coalesce(parts) if parts < data.rdd.getNumPartitions() else data
-        return pipeline.fit(fit_data)
+        return forecaster_pipeline(labels, params).fit(require_rows(data, "training features"))
     finally:
         data.unpersist()
 
@@ -176,26 +152,22 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "input_name string, input_index int, importance double")
 
 
-def data_fingerprint(spark: SparkSession, root: str, extra: dict) -> str:
-    """A key for trained artifacts: input files (names, sizes, times) and the settings."""
-    parts = [root, json.dumps(extra, sort_keys=True)] + file_signatures(spark, root)
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
-
-
 def stored_forecaster(
     spark: SparkSession,
     root: str,
     name: str,
     params: TreeParams,
+    cfg: ForecastConfig,
     train: Callable[[], tuple[DataFrame, list[str]]],
 ) -> tuple[PipelineModel, str]:
-    """The model ``name`` for these inputs and parameters, trained once and kept in the model store.
+    """The model ``name`` for these inputs and settings, trained once and kept in the model store.
 
     ``train()`` returns the feature table and dictionary labels to fit on; it
     is called only when the store lacks a complete model. The model is always
     returned as read back from storage.
     """
-    key = data_fingerprint(spark, root, {"name": name, "params": params.key()})
+    inputs = [f"{root}/{table}.parquet" for table in ("bike_status", "status_files", "station_info")]
+    key = input_key(spark, inputs, (PIPELINE_VERSION, name, params, cfg))
     path = store_dir(spark, "models", f"{name}-{params.key()}-{key}")
     marker = path + "/_COMPLETE"
     if not path_exists(spark, marker + "/_SUCCESS"):

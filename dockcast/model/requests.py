@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dockcast.config import FEATURE_COLUMNS
 from dockcast.functions.parsing import normalize_station_id
-from dockcast.operators.joins import broadcast_if_small
 
 REQUEST_FIELDS = ("station_id",) + tuple(c for c in FEATURE_COLUMNS if c != "station_encoded")
 
@@ -28,7 +27,7 @@ def request_status(requests: DataFrame, dictionary: DataFrame) -> DataFrame:
         missing = missing | F.col(c).isNull()
     invalid = missing | ~F.col("weekend").isin(0, 1)
     keyed = requests.withColumn("_sid", normalize_station_id("station_id"))
-    codes = broadcast_if_small(dictionary.select(F.col("station_id").alias("_sid"), "station_encoded"))
+    codes = dictionary.select(F.col("station_id").alias("_sid"), "station_encoded")
     joined = keyed.join(codes, "_sid", "left")
     status = (
         F.when(F.coalesce(invalid, F.lit(True)), F.lit(INVALID))

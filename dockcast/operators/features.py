@@ -9,15 +9,14 @@ stays. A station of n rows without nulls therefore yields max(0, n - 9) rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.ml.feature import StringIndexer
 
 from dockcast.config import DEFAULT, FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS, ForecastConfig
 from dockcast.functions.parsing import with_calendar
-from dockcast.operators.joins import broadcast_if_small
 from dockcast.operators.ordering import global_positions
-from dockcast.operators.selection import in_time_range, series_order
+from dockcast.operators.selection import series_order
 from dockcast.operators.series import add_offsets, day_bucket
 
 
@@ -62,7 +61,7 @@ def encode_stations(df: DataFrame, dictionary: DataFrame, *, strict: bool = True
     With ``strict`` a station the dictionary lacks makes the job fail when the
     rows are computed; otherwise such rows are dropped.
     """
-    joined = df.join(broadcast_if_small(dictionary), "station_id", "left")
+    joined = df.join(dictionary, "station_id", "left")
     if strict:
         code = F.when(
             F.col("station_encoded").isNull(),
@@ -164,7 +163,3 @@ def year_folds(features: DataFrame, fit_year: int = 2021, validate_year: int = 2
     return features.where(y.isin(fit_year, validate_year)).withColumn(
         "fold", F.when(y == fit_year, "fit").otherwise("validate")
     )
-
-
-def test_period(rows: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    return in_time_range(rows, cfg.test_start, cfg.test_end)

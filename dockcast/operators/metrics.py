@@ -21,6 +21,12 @@ def error_summary(
     return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
 
 
+def require_counted(summary: DataFrame, what: str) -> DataFrame:
+    """``summary``, failing when it is computed over no rows."""
+    none = F.raise_error(F.lit(f"no rows: {what}"))
+    return summary.withColumn("n_rows", F.when(F.col("n_rows") == 0, none).otherwise(F.col("n_rows")).cast("bigint"))
+
+
 def model_vs_persistence(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """n_rows, model_mae (prediction) and persistence_mae (lag_1) per ``keys``."""
     return df.groupBy(*keys).agg(

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from dockcast.config import DEFAULT, ForecastConfig
 from dockcast.functions.parsing import numeric_value
-from dockcast.operators.joins import broadcast_if_small
 from dockcast.operators.ordering import top_n
 from dockcast.operators.series import add_offsets, day_bucket
-from dockcast.sources.snapshots import clean_snapshots, snapshot_files
+from dockcast.sources.snapshots import snapshot_files
 
 
 def series_order() -> list[Column]:
@@ -53,15 +52,26 @@ def in_time_range(df: DataFrame, start: datetime, end: datetime, col: str = "las
     return df.where((t >= lo) & (t < hi))
 
 
-def training_split(raw: DataFrame, files: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+def rows_of_years(clean: DataFrame, files: DataFrame, years: Sequence[str]) -> DataFrame:
+    """Clean snapshots of the files named for ``years``.
+
+    The files' leading years, a handful, prune the partitions of the clean table.
+    """
+    chosen = snapshot_files(files_with_year(files, years)).select("file_id", "file_year")
+    leading = [r[0] for r in chosen.select("file_year").distinct().collect()]
+    known = F.col("file_year").isin([y for y in leading if y is not None])
+    pruned = clean.where(known | F.col("file_year").isNull() if None in leading else known)
+    return pruned.join(chosen.select("file_id"), "file_id", "left_semi")
+
+
+def training_split(clean: DataFrame, files: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Clean snapshots of the training files (no time check)."""
-    return clean_snapshots(raw, files_with_year(files, cfg.train_years))
+    return rows_of_years(clean, files, cfg.train_years)
 
 
-def test_split(raw: DataFrame, files: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+def test_split(clean: DataFrame, files: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Clean snapshots of the test files within the test period."""
-    rows = clean_snapshots(raw, files_with_year(files, cfg.test_years))
-    return in_time_range(rows, cfg.test_start, cfg.test_end)
+    return in_time_range(rows_of_years(clean, files, cfg.test_years), cfg.test_start, cfg.test_end)
 
 
 def with_previous_bikes(snapshots: DataFrame) -> DataFrame:
@@ -121,25 +131,10 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def select_stations(
-    raw: DataFrame, files: DataFrame, info: DataFrame | None, cfg: ForecastConfig = DEFAULT
-) -> DataFrame:
-    """The stations to model: by postal code when one is set, else the most active.
-
-    Columns: station_id, rank. Raises ValueError on an empty selection.
-    """
-    if cfg.postal_code is not None:
-        chosen = stations_by_postal_code(info, cfg.postal_code, cfg.info_year)
-    else:
-        act = station_activity(training_split(raw, files, cfg))
-        chosen = top_active_stations(act, cfg.n_stations).select("station_id", "rank")
-    return require_rows(chosen, "station selection")
-
-
 def restrict_to_stations(snapshots: DataFrame, stations: DataFrame) -> DataFrame:
-    """Snapshots of the given stations (a semi join with the checked-size station list)."""
+    """Snapshots of the given stations (a semi join)."""
     return snapshots.join(
-        broadcast_if_small(stations.select("station_id")), "station_id", "left_semi"
+        stations.select("station_id"), "station_id", "left_semi"
     )
 
 

@@ -5,21 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.config import FEATURE_TABLE_COLUMNS
 from dockcast.operators import features as feat
 from dockcast.operators import metrics
+from dockcast.operators import selection as sel
 from dockcast.operators.series import add_offsets, day_bucket
 from dockcast.operators.selection import series_order
 from dockcast.plans.run import ForecastRun, count_row
 from dockcast.plans.sql_common import FEATURES_CTE, with_ctes
-from dockcast.session import fresh_dir
-
-
-def write_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Writes ``df`` as Parquet to a new folder under the checkpoint root and reads it back."""
-    path = fresh_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+from dockcast.session import written
 
 
 def station_encoder(spark: SparkSession, root: str) -> DataFrame:
@@ -30,19 +23,20 @@ def station_encoder(spark: SparkSession, root: str) -> DataFrame:
 def training_features(spark: SparkSession, root: str) -> DataFrame:
     """Calendar, lag and target features of the training split, written as a table."""
     run = ForecastRun(spark, root)
-    return write_table(spark, run.train_features, "training_features")
+    return written(run.train_features, "training_features")
 
 
 def test_features(spark: SparkSession, root: str) -> DataFrame:
     """Features of the test period with the training dictionary, written as a table."""
     run = ForecastRun(spark, root)
-    return write_table(spark, run.test_features, "test_features")
+    sel.require_rows(run.selected_test_rows, "test split")
+    return written(run.test_features, "test_features")
 
 
 def all_station_features(spark: SparkSession, root: str) -> DataFrame:
     """Training features for every station of the training split, written as a table."""
     run = ForecastRun(spark, root)
-    return write_table(spark, run.all_station_features, "all_station_features")
+    return written(run.all_station_features, "all_station_features")
 
 
 def design_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +100,7 @@ def calendar_profile(spark: SparkSession, root: str) -> DataFrame:
 def persistence_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Error of the persistence forecast (lag_1) over the test feature rows."""
     run = ForecastRun(spark, root)
-    return metrics.error_summary(run.test_features, "lag_1")
+    return metrics.require_counted(metrics.error_summary(run.test_features, "lag_1"), "test features")
 
 
 def persistence_error_by_split(spark: SparkSession, root: str) -> DataFrame:
@@ -174,7 +168,9 @@ def lag_correlation(spark: SparkSession, root: str) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("input_name"), F.col(c).cast("double").alias("x")) for c in inputs])
         ).alias("p"),
     ).select("p.input_name", "p.x", "target").where(F.col("x").isNotNull() & F.col("target").isNotNull())
-    return metrics.pearson_by(long, "x", "target", ["input_name"])
+    per = metrics.pearson_by(long, "x", "target", ["input_name"])
+    names = spark.createDataFrame([(c,) for c in inputs], "input_name string")
+    return names.join(per, "input_name", "left").withColumn("n_pairs", F.coalesce("n_pairs", F.lit(0)).cast("bigint"))
 
 
 def unseen_test_stations(spark: SparkSession, root: str) -> DataFrame:

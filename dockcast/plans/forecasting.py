@@ -17,7 +17,7 @@ from dockcast.operators import metrics
 from dockcast.operators.selection import in_time_range, nth_station, restrict_to_stations, series_order
 from dockcast.operators.series import add_offsets, day_bucket
 from dockcast.plans.run import ForecastRun, count_row
-from dockcast.session import fresh_dir
+from dockcast.session import fresh_dir, written
 
 PREDICTION_COLUMNS = ("station_id", "last_updated", "target", "prediction")
 
@@ -40,12 +40,13 @@ def main_forecaster(run: ForecastRun, params: fc.TreeParams | None = None) -> tu
         run.root,
         "selected",
         params,
-        lambda: (run.train_features, _labels(run.dictionary)),
+        run.cfg,
+        lambda: (run.train_table, _labels(run.dictionary)),
     )
 
 
 def test_predictions(run: ForecastRun, model: PipelineModel) -> DataFrame:
-    return fc.predict(model, run.test_features)
+    return fc.predict(model, run.test_table)
 
 
 def train_forecaster(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +90,7 @@ def station_trace(spark: SparkSession, root: str) -> DataFrame:
     run = ForecastRun(spark, root)
     model, _ = main_forecaster(run)
     station = nth_station(run.stations, run.cfg.trace_index).select("station_id")
-    rows = in_time_range(run.test_features, run.cfg.trace_start, run.cfg.trace_end)
+    rows = in_time_range(run.test_table, run.cfg.trace_start, run.cfg.trace_end)
     rows = rows.join(F.broadcast(station), "station_id", "left_semi")
     return fc.predict(model, rows).select(
         "last_updated", F.col("num_bikes_available").alias("actual"), "target", "prediction"
@@ -184,7 +185,7 @@ def save_and_reload_forecaster(spark: SparkSession, root: str) -> DataFrame:
     model, _ = main_forecaster(run)
     path = fc.save_model(model, fresh_dir(spark, "saved_model"))
     reloaded = fc.load_model(path)
-    both = fc.predict(reloaded, fc.predict(model, run.test_features), "reloaded_prediction")
+    both = fc.predict(reloaded, fc.predict(model, run.test_table), "reloaded_prediction")
     return both.select("station_id", "last_updated", "prediction", "reloaded_prediction")
 
 
@@ -234,7 +235,7 @@ def candidates(run: ForecastRun) -> list[tuple[int, fc.TreeParams]]:
 
 
 def _holdout(run: ForecastRun) -> DataFrame:
-    return feat.ordered_holdout(run.numbered, run.cfg.holdout_fraction)
+    return written(feat.ordered_holdout(feat.numbered_rows(run.train_table), run.cfg.holdout_fraction), "holdout")
 
 
 def grid_results(run: ForecastRun) -> DataFrame:
@@ -246,7 +247,7 @@ def grid_results(run: ForecastRun) -> DataFrame:
     validate = held.where(F.col("split") == "validate").select(*FEATURE_TABLE_COLUMNS)
     rows = []
     for cand, params in candidates(run):
-        model, _ = fc.stored_forecaster(spark, run.root, "holdout", params, lambda: (train_part, labels))
+        model, _ = fc.stored_forecaster(spark, run.root, "holdout", params, run.cfg, lambda: (train_part, labels))
         err = metrics.error_summary(fc.predict(model, validate), "prediction").select("mae").first()
         rows.append((cand, params.n_estimators, params.learning_rate, params.max_depth, err["mae"]))
     return spark.createDataFrame(
@@ -275,7 +276,7 @@ def best_params(run: ForecastRun) -> fc.TreeParams:
 
 
 def _folds(run: ForecastRun) -> tuple[DataFrame, DataFrame]:
-    folds = feat.year_folds(run.train_features, run.cfg.fold_fit_year, run.cfg.fold_validate_year)
+    folds = feat.year_folds(run.train_table, run.cfg.fold_fit_year, run.cfg.fold_validate_year)
     fit = folds.where(F.col("fold") == "fit").select(*FEATURE_TABLE_COLUMNS)
     val = folds.where(F.col("fold") == "validate").select(*FEATURE_TABLE_COLUMNS)
     return fit, val
@@ -284,13 +285,16 @@ def _folds(run: ForecastRun) -> tuple[DataFrame, DataFrame]:
 def year_fold_model(run: ForecastRun, params: fc.TreeParams) -> PipelineModel:
     fit, _ = _folds(run)
     labels = _labels(run.dictionary)
-    model, _ = fc.stored_forecaster(run.spark, run.root, "yearfold", params, lambda: (fit, labels))
+    model, _ = fc.stored_forecaster(run.spark, run.root, "yearfold", params, run.cfg, lambda: (fit, labels))
     return model
 
 
 def validate_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Best candidate fitted on 2021 feature rows and measured on 2022 rows."""
-    run = ForecastRun(spark, root)
+    return _validate_by_year(ForecastRun(spark, root))
+
+
+def _validate_by_year(run: ForecastRun) -> DataFrame:
     fit, val = _folds(run)
     model = year_fold_model(run, best_params(run))
     err = metrics.error_summary(fc.predict(model, val), "prediction").select(
@@ -301,7 +305,10 @@ def validate_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def generalization_gap(spark: SparkSession, root: str) -> DataFrame:
     """Training and validation MAE of the year-fold model, and their difference."""
-    run = ForecastRun(spark, root)
+    return _generalization_gap(ForecastRun(spark, root))
+
+
+def _generalization_gap(run: ForecastRun) -> DataFrame:
     fit, val = _folds(run)
     model = year_fold_model(run, best_params(run))
     tr = metrics.error_summary(fc.predict(model, fit), "prediction").select(F.col("mae").alias("train_mae"))
@@ -346,10 +353,10 @@ def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
     ends = list(BACKTEST_ORIGINS[1:]) + [BACKTEST_END]
     parts = []
     for origin, end in zip(BACKTEST_ORIGINS, ends):
-        fit = in_time_range(run.train_features, BACKTEST_START, origin)
-        score = in_time_range(run.train_features, origin, end)
+        fit = in_time_range(run.train_table, BACKTEST_START, origin)
+        score = in_time_range(run.train_table, origin, end)
         name = f"backtest-{origin:%Y%m%d}"
-        model, _ = fc.stored_forecaster(spark, root, name, params, lambda fit=fit: (fit, labels))
+        model, _ = fc.stored_forecaster(spark, root, name, params, run.cfg, lambda fit=fit: (fit, labels))
         scored = fc.predict(model, score)
         summary = scored.agg(
             F.count(F.lit(1)).alias("n_score"),
@@ -372,7 +379,7 @@ def train_all_station_forecaster(spark: SparkSession, root: str) -> DataFrame:
     run = ForecastRun(spark, root)
     labels = _labels(run.all_station_dictionary)
     model, _ = fc.stored_forecaster(
-        spark, root, "all-stations", default_params(run), lambda: (run.all_station_features, labels)
+        spark, root, "all-stations", default_params(run), run.cfg, lambda: (run.all_station_features, labels)
     )
     test_rows = restrict_to_stations(run.test_rows, run.all_station_dictionary)
     test = feat.build_features(test_rows, run.all_station_dictionary, run.cfg)
@@ -389,13 +396,13 @@ def train_evaluate_forecaster(spark: SparkSession, root: str) -> DataFrame:
     model, model_path = main_forecaster(run)
     scored = test_predictions(run, model)
     pred_path = export_predictions(scored, fresh_dir(spark, "predictions"))
-    counts = count_row(n_stations=run.stations, n_train=run.train_features, n_test=run.test_features).first()
+    counts = count_row(n_stations=run.stations, n_train=run.train_table, n_test=run.test_table).first()
     model_err = metrics.error_summary(scored, "prediction").first()
-    base_err = metrics.error_summary(run.test_features, "lag_1").first()
+    base_err = metrics.error_summary(run.test_table, "lag_1").first()
     grid = grid_results(run)
     best = pick_best(grid).first()
-    fold = validate_by_year(spark, root).first()
-    gap = generalization_gap(spark, root).first()
+    fold = _validate_by_year(run).first()
+    gap = _generalization_gap(run).first()
     figures = [
         ("select", "n_stations", float(counts["n_stations"])),
         ("features", "n_train", float(counts["n_train"])),

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.parsing import month_text, numeric_value
-from dockcast.operators.joins import broadcast_if_small
-from dockcast.operators.selection import series_order, with_previous_bikes
+from dockcast.operators.selection import with_previous_bikes
 from dockcast.operators.series import add_offsets, day_bucket
 from dockcast.model.requests import request_status
 from dockcast.plans.run import ForecastRun
+from dockcast.session import input_key, store_dir
 from dockcast.sources.station_info import latest_station_info, upsert_latest
 from dockcast.plans.sql_common import CLASSIFIED_CTE, FEATURES_CTE, NORMALIZED_ID, with_ctes
 
@@ -126,37 +126,16 @@ def station_bike_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 def distinct_stations_per_month_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per month: rows, and estimates of distinct stations and distinct (station, time) snapshots.
 
-    Distinct counts use HyperLogLog++ sketches (relative error 1%), merged per
-    task; where a sketch reports fewer than 1,000 items its cardinality is exact
-    in practice, and an exact count replaces it to honour that guarantee.
+    Theta sketches of 2^14 entries, merged per task, are exact up to that many distinct
+    values and within about 1% beyond.
     """
     run = ForecastRun(spark, root)
     rows = run.clean.select("station_id", "last_updated", month_text("last_updated").alias("month"))
-    snap_key = F.concat_ws("|", F.col("station_id"), F.col("last_updated").cast("string"))
-    est = rows.groupBy("month").agg(
+    snapshot = F.concat_ws("|", F.col("station_id"), F.col("last_updated").cast("string"))
+    return rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("station_id", 0.01).alias("stations_est"),
-        F.approx_count_distinct(snap_key, 0.01).alias("snapshots_est"),
-    )
-    small = est.where((F.col("stations_est") < 2000) | (F.col("snapshots_est") < 2000)).select("month")
-    exact = (
-        rows.join(broadcast_if_small(small), "month", "left_semi")
-        .groupBy("month")
-        .agg(
-            F.count_distinct("station_id").alias("stations_exact"),
-            F.count_distinct("station_id", "last_updated").alias("snapshots_exact"),
-        )
-    )
-    out = est.join(exact, "month", "left")
-
-    def pick(e: str, x: str):
-        return F.when(F.col(e) < 2000, F.col(x)).otherwise(F.col(e))
-
-    return out.select(
-        "month",
-        "n_rows",
-        pick("stations_est", "stations_exact").cast("bigint").alias("stations_est"),
-        pick("snapshots_est", "snapshots_exact").cast("bigint").alias("snapshots_est"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("station_id", 14)).alias("stations_est"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(snapshot, 14)).alias("snapshots_est"),
     )
 
 
@@ -193,7 +172,7 @@ def station_capacity_check(spark: SparkSession, root: str) -> DataFrame:
     total = F.col("num_bikes_available") + F.col("num_docks_available")
     rows = run.clean.where(
         F.col("num_bikes_available").isNotNull() & F.col("num_docks_available").isNotNull()
-    ).join(broadcast_if_small(cap), "station_id")
+    ).join(cap, "station_id")
     return rows.groupBy("station_id", "capacity").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(total > F.col("capacity")).alias("n_over"),
@@ -245,7 +224,8 @@ def station_info_clean(spark: SparkSession, root: str) -> DataFrame:
 def station_info_latest(spark: SparkSession, root: str) -> DataFrame:
     """Current metadata per station: its newest year's record (upserted into a keyed table)."""
     run = ForecastRun(spark, root)
-    return upsert_latest(spark, latest_station_info(run.info))
+    key = input_key(spark, [f"{root}/station_info.parquet"], "latest")
+    return upsert_latest(spark, latest_station_info(run.info), store_dir(spark, "station_info_latest", key))
 
 
 def postal_code_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -258,7 +238,7 @@ def postal_code_activity(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.min("post_code").alias("post_code"))
     )
     return (
-        run.activity.join(broadcast_if_small(codes), "station_id", "left")
+        run.activity.join(codes, "station_id", "left")
         .groupBy("post_code")
         .agg(F.count(F.lit(1)).alias("n_stations"), F.sum("activity").cast("bigint").alias("activity"))
     )

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.config import DEFAULT, ForecastConfig
 from dockcast.operators import features as feat
 from dockcast.operators import selection as sel
+from dockcast.session import written
 from dockcast.sources import snapshots as snaps
 from dockcast.sources import tables
 
@@ -52,24 +52,28 @@ class ForecastRun:
     # Validated snapshots ----------------------------------------------------
     @cached_property
     def classified(self) -> DataFrame:
-        return snaps.classify_rows(self.raw, self.files)
+        """Every snapshot line, parsed once for the folder and read from storage."""
+        return snaps.stored_rows(self.spark, self.root, self.raw, self.files)
+
+    @cached_property
+    def clean_lines(self) -> DataFrame:
+        return self.classified.where(F.col("state") == snaps.CLEAN)
 
     @cached_property
     def clean(self) -> DataFrame:
-        return snaps.clean_from_classified(self.classified)
+        return self.clean_lines.select(*snaps.CLEAN_COLUMNS)
 
     @cached_property
-    def train_rows(self) -> DataFrame:
-        """Typed training split, kept after first use: selection, dictionary and features reuse it.
+    def rejected(self) -> DataFrame:
+        return self.classified.where(F.col("state") == snaps.REJECTED)
 
-        A lost cached block is recomputed from its lineage, so the cache never
-        affects results.
-        """
-        return self.persisted(sel.training_split(self.raw, self.files, self.cfg))
+    @cached_property
+    def train_rows(self) -> DataFrame:
+        return sel.training_split(self.clean, self.files, self.cfg)
 
     @cached_property
     def test_rows(self) -> DataFrame:
-        return self.persisted(sel.test_split(self.raw, self.files, self.cfg))
+        return sel.test_split(self.clean, self.files, self.cfg)
 
     # Selection --------------------------------------------------------------
     @cached_property
@@ -82,12 +86,12 @@ class ForecastRun:
 
     @cached_property
     def stations(self) -> DataFrame:
-        """The selection (station_id, rank), computed once and kept in memory."""
+        """The selection (station_id, rank), computed once and written."""
         if self.cfg.postal_code is not None:
             chosen = sel.stations_by_postal_code(self.info, self.cfg.postal_code, self.cfg.info_year)
         else:
             chosen = self.top_stations.select("station_id", "rank")
-        return sel.require_rows(chosen.persist(StorageLevel.MEMORY_AND_DISK), "station selection")
+        return sel.require_rows(written(chosen, "stations"), "station selection")
 
     @cached_property
     def selected_train_rows(self) -> DataFrame:
@@ -108,9 +112,18 @@ class ForecastRun:
 
     @cached_property
     def test_features(self) -> DataFrame:
-        sel.require_rows(self.selected_test_rows, "test split")
         return feat.build_features(self.selected_test_rows, self.dictionary, self.cfg)
 
+    @cached_property
+    def train_table(self) -> DataFrame:
+        """The training features, written once for jobs that read them several times."""
+        return sel.require_rows(written(self.train_features, "training_features"), "training features")
+
+    @cached_property
+    def test_table(self) -> DataFrame:
+        """The test features, written once for jobs that read them several times."""
+        return sel.require_rows(written(self.test_features, "test_features"), "test features")
+
     @cached_property
     def numbered(self) -> DataFrame:
         return feat.numbered_rows(self.train_features)
@@ -123,9 +136,6 @@ class ForecastRun:
     def all_station_features(self) -> DataFrame:
         return feat.build_features(self.train_rows, self.all_station_dictionary, self.cfg)
 
-    def persisted(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-
 
 def count_row(**counts: DataFrame) -> DataFrame:
     """One row with the row count of each named frame, as BIGINT columns."""

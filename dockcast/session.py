@@ -8,11 +8,13 @@ setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -61,6 +63,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), purpose, uuid.uuid4().hex)
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as written to a new folder of shared storage."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store_dir(spark: SparkSession, purpose: str, key: str) -> str:
     """A stable folder below the checkpoint root, addressed by a content key."""
     return os.path.join(checkpoint_root(spark), purpose, key)
@@ -101,6 +110,12 @@ def file_signatures(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def input_key(spark: SparkSession, paths: Sequence[str], settings: object) -> str:
+    """A key for results kept in storage: the input files' names, sizes and times, and the settings."""
+    parts = [repr(settings)] + [f"{p}/{x}" for p in paths for x in file_signatures(spark, p)]
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Writes a small completion marker folder at ``path``."""
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)

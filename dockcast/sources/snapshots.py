@@ -10,14 +10,17 @@ line:
   a malformed count is rejected on its own;
 * every other line becomes one clean snapshot, repeats kept.
 
-Rejected lines keep their raw text in a quarantine table, and a report counts
-them per file and reason. The work is a per-row projection after a broadcast
-join with the (small) file manifest, so it scales with the number of executors
-and never shuffles the snapshot rows.
+One pass over the raw text writes both the clean rows and the rejected lines,
+which keep their raw text. The written table belongs to the state of its input
+files: other jobs read it instead of parsing again, and a changed input gets a
+new one. It is partitioned by state and file year, so a job on some years'
+clean rows reads only those.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ from dockcast.functions.parsing import (
     normalize_station_id,
     numeric_value,
 )
-from dockcast.operators.joins import broadcast_if_small, row_count_at_most
+from dockcast.session import input_key, list_names, path_exists, store_dir
 
 SNAPSHOT_SUFFIX = "_STATIONS.csv"
 REQUIRED_COLUMNS = ("station_id", "num_bikes_available", "num_docks_available", "last_updated")
@@ -53,9 +56,19 @@ CLEAN_SCHEMA = (
     "last_updated timestamp_ntz, file_id bigint, file_year int"
 )
 
-# Largest file list pushed into the Parquet scan as an IN filter; beyond it the
-# manifest is only joined.
-PUSHDOWN_MAX_FILES = 20_000
+RAW_COLUMNS = ("raw_station_id", "raw_num_bikes_available", "raw_num_docks_available", "raw_last_updated")
+STORED_SCHEMA = (
+    "file_id bigint, path string, file_month string, reason string, "
+    + ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    + ", station_id string, num_bikes_available int, num_docks_available int, last_updated timestamp_ntz, "
+    "state string, file_year int"
+)
+CLEAN, REJECTED = "clean", "rejected"
+# Part of the stored table's key: raise it when the rules of this module change.
+RULES_VERSION = 1
+
+# Whole seconds of the years 1 to 9999, the range of a timestamp.
+FIRST_EPOCH, LAST_EPOCH = -62_135_596_800, 253_402_300_799
 
 
 def snapshot_files(files: DataFrame) -> DataFrame:
@@ -81,21 +94,6 @@ def snapshot_files(files: DataFrame) -> DataFrame:
     )
 
 
-def restrict_to_files(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows of ``raw`` from the files listed in ``files`` (a manifest subset).
-
-    When the list is short it is pushed into the scan as ``file_id IN (...)``,
-    letting Parquet skip row groups of other files; the join that follows keeps
-    the result exact either way.
-    """
-    ids = files.select("file_id").distinct()
-    n = row_count_at_most(ids, PUSHDOWN_MAX_FILES)
-    if n is not None:
-        id_list = [r[0] for r in ids.collect()]
-        raw = raw.where(F.col("file_id").isin(id_list))
-    return raw
-
-
 def classify_rows(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Every raw line of a snapshot file with its typed values and reject reason.
 
@@ -103,7 +101,7 @@ def classify_rows(raw: DataFrame, files: DataFrame) -> DataFrame:
     missing_column, null_station_id, bad_last_updated and bad_count.
     """
     snap = snapshot_files(files)
-    rows = restrict_to_files(raw, snap).join(broadcast_if_small(snap), "file_id")
+    rows = raw.join(snap, "file_id")
     # Parse each cell once; the checks below only read the parsed columns.
     parsed = rows.select(
         "file_id",
@@ -131,10 +129,11 @@ def classify_rows(raw: DataFrame, files: DataFrame) -> DataFrame:
         return whole(v) & (x >= F.lit(-(2**31))) & (x <= F.lit(2**31 - 1))
 
     b_ok, d_ok = count_ok("_b"), count_ok("_d")
+    t_ok = whole("_t") & F.col("_t").between(FIRST_EPOCH, LAST_EPOCH)
     reason = (
         F.when(~F.col("has_required_columns"), F.lit(MISSING_COLUMN))
         .when(F.col("station_id").isNull(), F.lit(NULL_STATION_ID))
-        .when(~whole("_t"), F.lit(BAD_LAST_UPDATED))
+        .when(~t_ok, F.lit(BAD_LAST_UPDATED))
         .when(~(F.col("_b_null") | b_ok) | ~(F.col("_d_null") | d_ok), F.lit(BAD_COUNT))
     )
     return parsed.select(
@@ -149,7 +148,7 @@ def classify_rows(raw: DataFrame, files: DataFrame) -> DataFrame:
         "station_id",
         F.when(~F.col("_b_null") & b_ok, F.col("_b").cast("int")).alias("num_bikes_available"),
         F.when(~F.col("_d_null") & d_ok, F.col("_d").cast("int")).alias("num_docks_available"),
-        F.when(whole("_t"), epoch_to_wall_time(F.col("_t").cast("bigint"))).alias("last_updated"),
+        F.when(t_ok, epoch_to_wall_time(F.col("_t").cast("bigint"))).alias("last_updated"),
         reason.alias("reason"),
     )
 
@@ -199,30 +198,31 @@ def reject_report(classified: DataFrame, files: DataFrame) -> DataFrame:
     )
     partial = (
         rows.where(F.col("reason") != MISSING_COLUMN)
-        .join(broadcast_if_small(snap.select("file_id", "path")), "file_id")
+        .join(snap.select("file_id", "path"), "file_id")
         .select("file_id", "path", "reason", F.col("n_rows").cast("bigint"))
     )
     return whole.unionByName(partial)
 
 
-def write_ingest(classified: DataFrame, files: DataFrame, out_dir: str) -> dict[str, str]:
-    """Writes the clean table (partitioned by file_year), the quarantine and the report.
+def write_rows(classified: DataFrame, path: str) -> None:
+    """Writes clean rows and rejected lines in one pass, partitioned by state and file year."""
+    rejected = F.col("reason").isNotNull()
+    raw = {c: F.when(rejected, F.col(c)) for c in RAW_COLUMNS}
+    state = F.when(rejected, REJECTED).otherwise(CLEAN)
+    names = [x.split()[0] for x in STORED_SCHEMA.split(", ")]
+    rows = classified.withColumns(raw | {"state": state}).select(*names)
+    rows.write.partitionBy("state", "file_year").parquet(path)
 
-    Returns the paths written, keyed by 'clean', 'quarantine' and 'rejects'.
-    """
-    paths = {
-        "clean": f"{out_dir}/clean",
-        "quarantine": f"{out_dir}/quarantine",
-        "rejects": f"{out_dir}/rejects",
-    }
-    clean_from_classified(classified).write.mode("overwrite").partitionBy("file_year").parquet(
-        paths["clean"]
-    )
-    quarantine_rows(classified).write.mode("overwrite").parquet(paths["quarantine"])
-    reject_report(classified, files).write.mode("overwrite").parquet(paths["rejects"])
-    return paths
 
+def stored_rows(spark: SparkSession, root: str, raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Every snapshot line of a table folder as ``classify_rows`` gives it, with its ``state``.
 
-def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a written clean table back with its column order."""
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    Parsed once for each state of the input files; raw text is kept for rejected lines only.
+    """
+    inputs = [f"{root}/bike_status.parquet", f"{root}/status_files.parquet"]
+    store = store_dir(spark, "snapshots", input_key(spark, inputs, RULES_VERSION))
+    done = [name for name in list_names(spark, store) if path_exists(spark, f"{store}/{name}/_SUCCESS")]
+    if not done:
+        done = [uuid.uuid4().hex]
+        write_rows(classify_rows(raw, files), f"{store}/{done[0]}")
+    return spark.read.schema(STORED_SCHEMA).parquet(f"{store}/{done[0]}")

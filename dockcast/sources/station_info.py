@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockcast.session import list_names, store_dir
+from dockcast.session import list_names, path_exists
 
 LATEST_COLUMNS = ("station_id", "info_year", "n_copies", "name", "lat", "lon", "capacity")
 
@@ -38,12 +38,12 @@ def latest_station_info(info: DataFrame) -> DataFrame:
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    names = list_names(spark, path)
-    return sorted(int(d[2:]) for d in names if d.startswith("v=") and d[2:].isdigit())
+    found = [d for d in list_names(spark, path) if d.startswith("v=") and d[2:].isdigit()]
+    return sorted(int(d[2:]) for d in found if path_exists(spark, f"{path}/{d}/_SUCCESS"))
 
 
 def upsert_latest(
-    spark: SparkSession, updates: DataFrame, table: str | None = None
+    spark: SparkSession, updates: DataFrame, path: str
 ) -> DataFrame:
     """Merges ``updates`` into the keyed table of current metadata and returns the new version.
 
@@ -51,7 +51,6 @@ def upsert_latest(
     as new. Each merge writes a new version folder (``v=N``) next to the old
     ones, so readers of an older version are never disturbed.
     """
-    path = table or store_dir(spark, "tables", "station_info_latest")
     versions = _versions(spark, path)
     merged = updates.select(*LATEST_COLUMNS).withColumn("_src", F.lit(1))
     if versions:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from dockcast.functions import parsing as p
 from dockcast.operators.selection import in_time_range
 from dockcast.config import DEFAULT
+from dockcast.sources.snapshots import classify_rows
 
 
 def _one(spark, values, expr):
@@ -19,16 +20,28 @@ def test_station_ids_normalize(spark):
     assert got == ["1", "1", "1", "1", "0", "0", "abc", None, None, "12.50"]
 
 
-def test_counts(spark):
-    vals = ["12", "12.0", " 7 ", "", "NA", "nan", "NULL", "N/A", "n/a", "?", "#ERR", "12.5", None]
-    assert _one(spark, vals, p.parse_count) == [12, 12, 7, None, None, None, None, None, None, None, None, None, None]
-    valid = [True, True, True, True, True, True, True, True, True, False, False, False, True]
-    assert _one(spark, vals, p.is_valid_count) == valid
+def classified(spark, cells):
+    """Lines of one made-up file: station 1 with the given bike count and time texts."""
+    rows = [(7, "1", bikes, "3", time) for bikes, time in cells]
+    raw = spark.createDataFrame(rows, "file_id long, station_id string, num_bikes_available string, num_docks_available string, last_updated string")
+    header = "station_id,num_bikes_available,num_docks_available,last_updated"
+    files = spark.createDataFrame([(7, "x/2022_03_STATIONS.csv", header)], "file_id long, path string, header string")
+    return classify_rows(raw, files.withColumn("modified_at", F.current_timestamp()))
 
 
-def test_epoch_text(spark):
-    vals = ["1672531200", "1672531200.0", "nan", "", "1970-01-01T00:00:00", None]
-    assert _one(spark, vals, p.is_whole_number) == [True, True, False, False, False, False]
+def test_counts(spark):
+    texts = ["12", "12.0", " 7 ", "", "NA", "nan", "NULL", "N/A", "n/a", None, "?", "#ERR", "12.5", "3000000000"]
+    got = {r.raw_num_bikes_available: (r.num_bikes_available, r.reason) for r in classified(spark, [(x, "0") for x in texts]).collect()}
+    missing = dict.fromkeys(["", "NA", "nan", "NULL", "N/A", "n/a", None], (None, None))
+    malformed = dict.fromkeys(["?", "#ERR", "12.5", "3000000000"], (None, "bad_count"))
+    assert got == {"12": (12, None), "12.0": (12, None), " 7 ": (7, None)} | missing | malformed
+
+
+def test_times(spark):
+    good = ["1672531200", "1672531200.0"]
+    bad = ["nan", "", "1970-01-01T00:00:00", None, "99999999999999", "-99999999999999"]
+    got = {r.raw_last_updated: r.reason for r in classified(spark, [("1", x) for x in good + bad]).collect()}
+    assert got == dict.fromkeys(good) | dict.fromkeys(bad, "bad_last_updated")
 
 
 def test_wall_time_ignores_session_zone(spark):
