@@ -38,9 +38,9 @@ def model_vs_persistence(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def pearson_by(df: DataFrame, x: str, y: str, keys: Sequence[str]) -> DataFrame:
     """n_pairs and Pearson correlation per group; null when either side has no variance."""
+    spread = F.stddev_pop(x) * F.stddev_pop(y)
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_pairs"),
-        F.when(
-            (F.var_pop(x) > 0) & (F.var_pop(y) > 0), F.corr(x, y)
-        ).alias("pearson"),
+        # ``corr`` fails on a constant side in ANSI mode.
+        F.try_divide(F.covar_pop(x, y), spread).alias("pearson"),
     )
