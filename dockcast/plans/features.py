@@ -136,6 +136,18 @@ def horizon_sweep_persistence(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def target_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """How many minutes ahead the test rows' targets lie, and the persistence error by that time."""
+    run = ForecastRun(spark, root)
+    spec = feat.offsets_for(run.cfg)
+    ahead = {"_then": ("last_updated", run.cfg.horizon)}
+    rows = add_offsets(run.selected_test_rows, "station_id", series_order(), day_bucket(), spec | ahead).dropna(subset=list(spec))
+    lead = F.floor(F.timestamp_diff("SECOND", F.col("last_updated"), F.col("_then")) / 60).cast("bigint")
+    return metrics.error_summary(rows.withColumn("lead_minutes", lead), "lag_1", keys=["lead_minutes"]).select(
+        "lead_minutes", "n_rows", F.col("mae").alias("persistence_mae")
+    )
+
+
 def feature_row_losses(spark: SparkSession, root: str) -> DataFrame:
     """Per selected station: training rows, feature rows, rows lost for a lag, for the target."""
     run = ForecastRun(spark, root)
@@ -296,6 +308,21 @@ SELECT horizon, count(*) AS n_rows, avg(abs(target - lag_1)) AS mae, sqrt(avg((t
 FROM flat WHERE target IS NOT NULL GROUP BY horizon""",
 )
 
+TARGET_LEAD_TIMES_SQL = with_ctes(
+    FEATURES_CTE,
+    """
+, ahead AS (
+  SELECT lag(num_bikes_available, 1) OVER w AS a, lag(num_bikes_available, 2) OVER w AS b,
+         lag(num_bikes_available, 3) OVER w AS c, lead(num_bikes_available, 6) OVER w AS target,
+         epoch(lead(last_updated, 6) OVER w) - epoch(last_updated) AS seconds
+  FROM test_rows WHERE station_id IN (SELECT station_id FROM top_stations)
+  WINDOW w AS (PARTITION BY station_id ORDER BY last_updated, num_bikes_available NULLS FIRST,
+               num_docks_available NULLS FIRST)
+)
+SELECT CAST(floor(seconds / 60) AS BIGINT) AS lead_minutes, count(*) AS n_rows, avg(abs(target - a)) AS persistence_mae
+FROM ahead WHERE a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL AND target IS NOT NULL GROUP BY 1""",
+)
+
 FEATURE_ROW_LOSSES_SQL = with_ctes(
     FEATURES_CTE,
     """

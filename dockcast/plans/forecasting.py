@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockcast.config import FEATURE_TABLE_COLUMNS
+from dockcast.config import DEFAULT, FEATURE_TABLE_COLUMNS, ForecastConfig
 from dockcast.functions.parsing import month_text, normalize_station_id, with_calendar
 from dockcast.model import forecaster as fc
 from dockcast.model.requests import OK, REQUEST_FIELDS, request_status
 from dockcast.operators import features as feat
 from dockcast.operators import metrics
-from dockcast.operators.selection import in_time_range, nth_station, restrict_to_stations, series_order
+from dockcast.operators.selection import in_time_range, nth_station, require_rows, restrict_to_stations, series_order
 from dockcast.operators.series import add_offsets, day_bucket
 from dockcast.plans.run import ForecastRun, count_row
 from dockcast.session import fresh_dir, written
@@ -63,6 +64,22 @@ def evaluate_forecaster(spark: SparkSession, root: str) -> DataFrame:
     return metrics.error_summary(test_predictions(run, model), "prediction")
 
 
+def train_postal_code_forecaster(
+    spark: SparkSession, root: str, cfg: ForecastConfig = replace(DEFAULT, postal_code="08005")
+) -> DataFrame:
+    """Size and errors of a forecaster for the stations of one postal code, in one row.
+
+    Test rows of stations that the training files lack are left out.
+    """
+    run = ForecastRun(spark, root, cfg)
+    model, _ = main_forecaster(run)
+    rows = restrict_to_stations(run.selected_test_rows, run.dictionary)
+    test = require_rows(written(feat.build_features(rows, run.dictionary, cfg), "test_features"), "test features")
+    errors = metrics.error_summary(fc.predict(model, test), "prediction").withColumnRenamed("n_rows", "n_test")
+    persistence = metrics.error_summary(test, "lag_1").select(F.col("mae").alias("persistence_mae"), F.col("rmse").alias("persistence_rmse"))
+    return count_row(n_stations=run.stations, n_train=run.train_table).crossJoin(errors).crossJoin(persistence)
+
+
 def model_error_by_station(spark: SparkSession, root: str) -> DataFrame:
     """Per-station forecaster and persistence MAE on the test period."""
     run = ForecastRun(spark, root)

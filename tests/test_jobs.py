@@ -56,6 +56,14 @@ def test_tuning_and_year_fold(spark, root):
     assert gap.val_mae == pytest.approx(fold.mae) and gap.gap == pytest.approx(gap.val_mae - gap.train_mae)
 
 
+def test_postal_code_forecaster(spark, root):
+    row = forecasting.train_postal_code_forecaster(spark, root, replace(SMALL, postal_code="08005")).first()
+    assert (row.n_stations, row.n_train, row.n_test) == (1, 71, 31)
+    assert row.rmse >= row.mae and row.persistence_rmse >= row.persistence_mae
+    with pytest.raises(ValueError, match="station selection"):
+        forecasting.train_postal_code_forecaster(spark, root, replace(SMALL, postal_code="1"))
+
+
 def test_no_test_features(spark, without_test_features):
     path = without_test_features
     with pytest.raises(Exception, match="no rows: test features"):
