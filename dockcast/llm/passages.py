@@ -21,6 +21,7 @@ from dockcast.llm.common import documents, group_starts, in_small_batches, mater
 WIDTH = 5  # words in a shingle
 BANDS = 3  # joint signatures, of two hash functions each
 PLACE_BITS = 28  # of a packed value: the place; the rest orders places by hash
+NEAR = 4 * WIDTH  # shingles that a passage may skip or shift by at once
 WORD = regex.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -63,7 +64,8 @@ def lowest(values: np.ndarray, span: int) -> np.ndarray:
 def joint_windows(hashes: np.ndarray, doc: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """(signature, place): runs of windows of ``span`` shingles that share both minima of a band.
 
-    ``doc`` numbers the document of each shingle; windows over two documents are left out.
+    The place is that of the first minimum, which every window of the run covers. ``doc``
+    numbers the document of each shingle; windows over two documents are left out.
     Overlaying the compact windows of two hash functions gives the runs.
     """
     if len(hashes) < span:
@@ -75,16 +77,16 @@ def joint_windows(hashes: np.ndarray, doc: np.ndarray, span: int) -> tuple[np.nd
         new = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | ~whole[:-1]] & whole
         start = np.flatnonzero(new)
         keys.append(_mixed(hashes[a[start]] * np.uint64(3) + hashes[b[start]], 100 + band))
-        at.append(start)
+        at.append(np.minimum(a, b)[start])
     return np.concatenate(keys), np.concatenate(at)
 
 
 def _signatures(docs: DataFrame, span: int) -> DataFrame:
-    """(key, doc_id, at, of_id, of_at): joint windows, with repeats inside a batch already linked.
+    """(key, sig, doc_id, at, of_id, of_at): joint windows, with repeats inside a batch already linked.
 
-    Per batch of documents, a signature goes on once, with its smallest document; the
+    Per batch of documents, a signature goes on with its smallest document only; the
     others are linked to that one here (``of_id`` set, key spread), so a passage that a
-    third of all documents share sends one row per batch.
+    third of all documents share sends one document per batch to the signature's task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,31 +107,31 @@ def _signatures(docs: DataFrame, span: int) -> DataFrame:
             keys, doc, at = keys[order], doc[order], at[order]
             starts = group_starts(keys)
             head = np.repeat(starts, np.diff(np.r_[starts, len(keys)]))
-            lead = np.zeros(len(keys), bool)
-            lead[starts] = True
-            show = lead | (doc != doc[head])
+            lead = doc == doc[head]
+            show = ~lead | np.r_[True, keys[1:] != keys[:-1]]
             spread = np.where(lead, keys, _mixed(keys + doc.view(np.uint64), 7)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(spread[show]), pa.array(doc[show]), pa.array(at[show])]
+                [pa.array(spread[show]), pa.array(keys.view(np.int64)[show]), pa.array(doc[show]), pa.array(at[show])]
                 + [pa.array(x[head][show], mask=lead[show]) for x in (doc, at)],
-                names=["key", "doc_id", "at", "of_id", "of_at"],
+                names=["key", "sig", "doc_id", "at", "of_id", "of_at"],
             )
 
     slim = in_small_batches(docs).where("doc_id is not null").select("doc_id", "text")
-    return slim.mapInArrow(run, "key bigint, doc_id bigint, at bigint, of_id bigint, of_at bigint")
+    return slim.mapInArrow(run, "key bigint, sig bigint, doc_id bigint, at bigint, of_id bigint, of_at bigint")
 
 
 def _links(signatures: DataFrame) -> DataFrame:
-    """(doc_id, at, of_id, of_at): each signature's documents linked to its smallest one."""
+    """(sig, doc_id, at, of_id, of_at): each signature's documents linked to a smaller one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # key, document and place that lead the group which the batch before ended in
+        names = ["sig", "doc_id", "at", "of_id", "of_at"]
+        last = None  # signature, document and place that lead the group which the batch before ended in
         for batch in batches:
-            linked = batch.filter(batch.column("of_id").is_valid()).select(["doc_id", "at", "of_id", "of_at"])
+            linked = batch.filter(batch.column("of_id").is_valid()).select(names)
             if linked.num_rows:
                 yield linked
             open_rows = batch.filter(batch.column("of_id").is_null())
-            key, doc, at = (open_rows.column(k).to_numpy() for k in range(3))
+            key, doc, at = (open_rows.column(k).to_numpy() for k in names[:3])
             if not len(key):
                 continue
             if last is not None:
@@ -139,27 +141,27 @@ def _links(signatures: DataFrame) -> DataFrame:
             last = tuple(x[starts[-1]] for x in (key, doc, at))
             show = doc != doc[head]
             if show.any():
-                out = doc[show], at[show], doc[head][show], at[head][show]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], names=["doc_id", "at", "of_id", "of_at"])
+                out = key[show], doc[show], at[show], doc[head][show], at[head][show]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], names=names)
 
     ordered = signatures.repartition("key").sortWithinPartitions("key", "doc_id", "at")
-    return ordered.mapInArrow(run, "doc_id bigint, at bigint, of_id bigint, of_at bigint")
+    return ordered.mapInArrow(run, "sig bigint, doc_id bigint, at bigint, of_id bigint, of_at bigint")
 
 
-def shared_spans(a: list[bytes], b: list[bytes], min_words: int, similarity: float) -> list[tuple[int, int, int, float]]:
-    """(first word in a, words, first word in b, similarity) of near-duplicate passages of a and b.
+def shared_spans(sa: np.ndarray, sb: np.ndarray, min_words: int, similarity: float) -> list[tuple[int, int, int, float]]:
+    """(first word in a, words, first word in b, similarity) of near-duplicate passages of two
+    texts, given their shingles.
 
     Shingles of a that b holds too are joined over short gaps; a span whose sets are not
     similar enough is split at its widest gap and tried again.
     """
-    sa, sb = shingles(a), shingles(b)
-    if not len(sa) or not len(sb):
+    least = min_words - WIDTH + 1
+    if min(len(sa), len(sb)) < 1:
         return []
     order = np.argsort(sb, kind="stable")
     found = np.minimum(np.searchsorted(sb[order], sa), len(sb) - 1)
     there = sb[order][found] == sa
     hit, place = np.flatnonzero(there), order[found][there]
-    least = min_words - WIDTH + 1
     out, tasks = [], [(0, len(hit))]
     while tasks:
         i, j = tasks.pop()
@@ -172,7 +174,7 @@ def shared_spans(a: list[bytes], b: list[bytes], min_words: int, similarity: flo
         ours, theirs = set(sa[hit[i] : hit[j - 1] + 1].tolist()), place[i:j]
         same = set(sb[theirs.min() : theirs.max() + 1].tolist())
         score = len(ours & same) / len(ours | same)
-        if score >= similarity and (not len(cost) or cost.max() <= 4 * WIDTH):
+        if score >= similarity and (not len(cost) or cost.max() <= NEAR):
             out.append((int(hit[i]), int(hit[j - 1] - hit[i] + WIDTH), int(theirs.min()), score))
         elif len(cost) and cost.max() > 0:
             k = i + int(cost.argmax()) + 1
@@ -180,16 +182,13 @@ def shared_spans(a: list[bytes], b: list[bytes], min_words: int, similarity: flo
     return sorted(out)
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
-    """One row per near-duplicate passage: doc_id, first_word, n_words, match_doc_id,
-    match_first_word and similarity; the match is in a document with a smaller doc_id.
+FOUND = ["doc_id", "first_word", "n_words", "match_doc_id", "match_first_word", "similarity"]
+FOUND_SQL = ", ".join(f"{n} bigint" for n in FOUND[:-1]) + ", similarity double"
+SOURCES, TARGETS = 500, 5000  # places of one signature that a block compares
 
-    Every passage that has an earlier near-duplicate is linked to one, not to all. A-Z
-    are lowered. Rows without doc_id are left alone; rows with equal doc_id are one document.
-    Candidates share both minima of a band; each is checked on the words themselves.
-    """
-    span = min_words - WIDTH + 1
-    links = _links(_signatures(docs, span))
+
+def _against_first(docs: DataFrame, links: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """Near-duplicate passages of the linked documents."""
     near = links.groupBy("doc_id", "of_id").agg(
         F.min("at").alias("lo"), F.max("at").alias("hi"), F.min("of_at").alias("of_lo"), F.max("of_at").alias("of_hi")
     )
@@ -205,7 +204,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, each in text_chunks(batch, "text"):
-                lo = np.maximum(part.column("lo").to_numpy() - 2 * min_words, 0)
+                lo = np.maximum(part.column("lo").to_numpy() - 3 * min_words, 0)
                 hi = part.column("hi").to_numpy() + 3 * min_words
                 words = [b" ".join(t.lower().split()[i:j]) for t, i, j in zip(each, lo, hi)]
                 yield pa.RecordBatch.from_arrays(
@@ -219,18 +218,104 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
             rows = []
             for a, b, side, lo, words in zip(*(batch.column(k).to_pylist() for k in range(5))):
                 if side == 0:
-                    ours = a, b, lo, words
+                    ours = a, b, lo, shingles(words.split())
                 elif ours and ours[:2] == (a, b):
-                    for first, n, at, score in shared_spans(ours[3].split(), words.split(), min_words, similarity):
+                    for first, n, at, score in shared_spans(ours[3], shingles(words.split()), min_words, similarity):
                         rows.append((a, ours[2] + first, n, b, lo + at, score))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=FOUND)
 
-    names = ["doc_id", "first_word", "n_words", "match_doc_id", "match_first_word", "similarity"]
     cuts = texts.mapInArrow(cut, "a bigint, b bigint, side int, lo bigint, words binary")
     together = cuts.repartition("a", "b").sortWithinPartitions("a", "b", "side")
-    found = together.mapInArrow(compare, ", ".join(f"{n} bigint" for n in names[:-1]) + ", similarity double")
-    return found.distinct()
+    return together.mapInArrow(compare, FOUND_SQL)
+
+
+def _against_others(docs: DataFrame, links: DataFrame, found: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """Near-duplicates of the linked places that ``found`` does not cover, among all
+    documents with their signature.
+
+    Places with the same words around them are compared with once. A signature's places
+    are dealt into blocks, so a common one is shared by many tasks; in a block, a place
+    is compared with earlier documents until one matches.
+    """
+    known = found.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("known"))
+    covered = F.exists("known", lambda s: (F.col("at") >= s["first_word"]) & (F.col("at") < s["first_word"] + s["n_words"]))
+    # With a single linked document, there is no other one to compare with.
+    crowded = links.groupBy("sig").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("sig")
+    left = links.join(known, "doc_id", "left").where(~F.coalesce(covered, F.lit(False))).join(crowded, "sig", "left_semi")
+    left = materialize(left.select("sig", F.col("doc_id").alias("id"), "at", F.lit(1).alias("source")).distinct(), "passages")
+    others = [links.select("sig", F.col(k).alias("id"), F.col(at).alias("at"), F.lit(0).alias("source")) for k, at in (("doc_id", "at"), ("of_id", "of_at"))]
+    members = others[0].union(others[1]).join(left.select("sig").distinct(), "sig", "left_semi").union(left)
+    members = members.groupBy("sig", "id", "at").agg(F.max("source").alias("source"))
+    wanted = members.groupBy("id").agg(F.collect_list(F.struct("sig", "at", "source")).alias("places"))
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, each in text_chunks(batch, "text"):
+                for doc, text, places in zip(part.column("id").to_pylist(), each, part.column("places").to_pylist()):
+                    words, rows = text.lower().split(), []
+                    for p in places:
+                        at = p["at"]
+                        lo = max(at - 3 * min_words, 0)
+                        around = xxhash.xxh3_64_intdigest(b" ".join(words[max(at - min_words, 0) : at + min_words])) - 2**63
+                        rows.append((p["sig"], doc, at, p["source"], around, lo, b" ".join(words[lo : at + 3 * min_words])))
+                    for i in range(0, len(rows), 1000):
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i : i + 1000]), kinds)], names=names)
+
+    names = ["sig", "id", "at", "source", "around", "lo", "words"]
+    kinds = [pa.int64()] * 3 + [pa.int32()] + [pa.int64()] * 2 + [pa.binary()]
+    cuts = materialize(texts.mapInArrow(cut, "sig bigint, id bigint, at bigint, source int, around bigint, lo bigint, words binary"), "passages")
+    sizes = cuts.groupBy("sig").agg(
+        F.ceil(F.sum("source") / SOURCES).cast("int").alias("rows"), F.ceil(F.count("*") / TARGETS).cast("int").alias("columns")
+    )
+    least = cuts.groupBy("sig", "around").agg(F.min(F.struct("id", "at", "lo", "words")).alias("first"))
+    targets = least.select("sig", "first.*", F.lit(0).alias("source")).join(sizes, "sig")
+    sources = cuts.where("source = 1").select("sig", "id", "at", "lo", "words", "source").join(sizes, "sig")
+    row, column = (F.pmod(F.xxhash64("id", "at"), F.col(k)).cast("int") for k in ("rows", "columns"))
+    every = [F.explode(F.sequence(F.lit(0), F.col(k) - 1)) for k in ("rows", "columns")]
+    columns = ["sig", "row", "column", "source", "id", "at", "lo", "words"]
+    dealt = targets.withColumn("row", every[0]).withColumn("column", column).select(columns).union(
+        sources.withColumn("row", row).withColumn("column", every[1]).select(columns)
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, earlier = None, []
+        for batch in batches:
+            out = []
+            for *key, source, doc, at, lo, words in zip(*(batch.column(k).to_pylist() for k in columns)):
+                if key != block:
+                    block, earlier = key, []
+                ours = shingles(words.split())
+                if not source:
+                    earlier.append((doc, lo, ours))
+                    continue
+                for of, of_lo, theirs in earlier:
+                    if of >= doc:
+                        break
+                    spans = shared_spans(ours, theirs, min_words, similarity)
+                    out += [(doc, lo + first, n, of, of_lo + place, score) for first, n, place, score in spans]
+                    if any(lo + first <= at < lo + first + n for first, n, _, _ in spans):
+                        break
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=FOUND)
+
+    together = dealt.repartition("sig", "row", "column").sortWithinPartitions("sig", "row", "column", "source", "id", "at")
+    return together.mapInArrow(compare, FOUND_SQL)
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
+    """One row per near-duplicate passage: doc_id, first_word, n_words, match_doc_id,
+    match_first_word and similarity; the match is in a document with a smaller doc_id.
+
+    A passage that has earlier near-duplicates is linked to at least one, not to all. A-Z
+    are lowered. Rows without doc_id are left alone; rows with equal doc_id are one document.
+    Candidates share both minima of a band; each is checked on the words themselves, first
+    against one document with its signature and, where that fails, against the others.
+    """
+    links = materialize(_links(_signatures(docs, min_words - WIDTH + 1)), "passages")
+    found = materialize(_against_first(docs, links, min_words, similarity), "passages")
+    return found.union(_against_others(docs, links, found, min_words, similarity)).distinct()
 
 
 def drop_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:

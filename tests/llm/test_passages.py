@@ -33,3 +33,15 @@ def test_odd_rows_keep_their_columns(odd, no_documents):
     assert left.columns == odd.columns
     assert {None, 1, 2, 7, 5000} <= {r["doc_id"] for r in left.collect()}
     assert passages.without_repeats(no_documents).count() == passages.repeated_passages(no_documents).count() == 0
+
+def test_later_copies_are_found_behind_looser_variants(spark):
+    """With every 20th word changed, no 50 words of the earlier variants are similar enough."""
+    texts, last = [], []
+    for n in range(12):
+        shared = rows.prose(800 + n, 60).split()
+        loose = [[f"v{k}" if i % 20 == k else w for i, w in enumerate(shared)] for k in range(20)]
+        texts += [rows.prose(1000 * n + k, 60) + " " + " ".join(v) + " " + rows.prose(1000 * n + 500 + k, 60) for k, v in enumerate([*loose, shared, shared])]
+        last.append(len(texts))
+    found = passages.repeated_passages(rows.documents(spark, texts)).collect()
+    whole = {(r["doc_id"], r["match_doc_id"]) for r in found if r["first_word"] <= 60 and r["first_word"] + r["n_words"] >= 120}
+    assert {(i, i - 1) for i in last} <= whole
