@@ -148,6 +148,56 @@ def _links(signatures: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "sig bigint, doc_id bigint, at bigint, of_id bigint, of_at bigint")
 
 
+def _common(a: np.ndarray, b: np.ndarray, i: int, places: np.ndarray) -> np.ndarray:
+    """How many values from a[i] on equal those from each of b's places on."""
+    power = np.multiply.accumulate(np.r_[np.uint64(1), np.full(max(len(a), len(b)), 0x9E3779B97F4A7C15, np.uint64)])
+    sums = [np.r_[np.uint64(0), np.cumsum(x * power[: len(x)])] for x in (a, b)]
+    low, high = np.ones(len(places), np.int64), np.minimum(len(a) - i, len(b) - places)
+    while (low < high).any():
+        n = (low + high + 1) // 2
+        same = (sums[0][i + n] - sums[0][i]) * power[places] == (sums[1][places + n] - sums[1][places]) * power[i]
+        low, high = np.where(same, n, low), np.where(same, high, n - 1)
+    return low
+
+
+def aligned(sa: np.ndarray, sb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place in sa, place in sb) of the shingles of sa that sb holds too.
+
+    Of a shingle's places in sb, the one that continues the text before it counts, or
+    else the one from which most text agrees. A few shingles found elsewhere, within
+    text that goes on after them, are left out.
+    """
+    order = np.argsort(sb, kind="stable")
+    first, last = (np.searchsorted(sb[order], sa, side) for side in ("left", "right"))
+    hit = np.flatnonzero(last > first)
+    place = order[first[hit]]
+    k = 0 if (last - first > 1).any() else len(hit)
+    while k < len(hit):
+        i = hit[k]
+        places = order[first[i] : last[i]]
+        if len(places) > 1:
+            away = np.abs(places - (place[k - 1] + i - hit[k - 1])) if k else places
+            if not k or i - hit[k - 1] > NEAR or away.min() > NEAR:
+                agree = _common(sa, sb, i, places)
+                places, away = places[agree == agree.max()], away[agree == agree.max()]
+            places = places[[away.argmin()]]
+        j = places[0]
+        n = min(len(sa) - i, len(sb) - j)
+        differ = sa[i : i + n] != sb[j : j + n]
+        n = int(differ.argmax()) if differ.any() else n
+        place[k : k + n] = np.arange(j, j + n)
+        k += n
+    shift = place - hit
+    starts = np.flatnonzero(np.r_[True, np.abs(np.diff(shift)) > NEAR]) if len(hit) else hit
+    if len(starts) > 2:
+        sizes = np.diff(np.r_[starts, len(hit)])
+        stray = np.zeros(len(starts), bool)
+        stray[1:-1] = (sizes[1:-1] < WIDTH) & (np.abs(shift[starts[2:]] - shift[starts[1:-1] - 1]) <= NEAR)
+        keep = ~np.repeat(stray, sizes)
+        hit, place = hit[keep], place[keep]
+    return hit, place
+
+
 def shared_spans(sa: np.ndarray, sb: np.ndarray, min_words: int, similarity: float) -> list[tuple[int, int, int, float]]:
     """(first word in a, words, first word in b, similarity) of near-duplicate passages of two
     texts, given their shingles.
@@ -158,10 +208,7 @@ def shared_spans(sa: np.ndarray, sb: np.ndarray, min_words: int, similarity: flo
     least = min_words - WIDTH + 1
     if min(len(sa), len(sb)) < 1:
         return []
-    order = np.argsort(sb, kind="stable")
-    found = np.minimum(np.searchsorted(sb[order], sa), len(sb) - 1)
-    there = sb[order][found] == sa
-    hit, place = np.flatnonzero(there), order[found][there]
+    hit, place = aligned(sa, sb)
     out, tasks = [], [(0, len(hit))]
     while tasks:
         i, j = tasks.pop()

@@ -45,3 +45,11 @@ def test_later_copies_are_found_behind_looser_variants(spark):
     found = passages.repeated_passages(rows.documents(spark, texts)).collect()
     whole = {(r["doc_id"], r["match_doc_id"]) for r in found if r["first_word"] <= 60 and r["first_word"] + r["n_words"] >= 120}
     assert {(i, i - 1) for i in last} <= whole
+
+
+def test_phrases_that_occur_twice_do_not_split_a_passage():
+    phrase = "as has been said before".split()
+    shared = rows.prose(81, 32).split() + phrase + rows.prose(82, 33).split()
+    earlier = phrase + rows.prose(83, 40).split() + shared
+    a, b = (passages.shingles([w.encode() for w in words]) for words in (shared, earlier))
+    assert passages.shared_spans(a, b, 50, 0.8) == [(0, 70, 45, 1.0)]
