@@ -87,6 +87,7 @@ def _signatures(docs: DataFrame, span: int) -> DataFrame:
     Per batch of documents, a signature goes on with its smallest document only; the
     others are linked to that one here (``of_id`` set, key spread), so a passage that a
     third of all documents share sends one document per batch to the signature's task.
+    Of places less than ``span`` words apart, one stands for all.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +109,7 @@ def _signatures(docs: DataFrame, span: int) -> DataFrame:
             starts = group_starts(keys)
             head = np.repeat(starts, np.diff(np.r_[starts, len(keys)]))
             lead = doc == doc[head]
-            show = ~lead | np.r_[True, keys[1:] != keys[:-1]]
+            show = np.r_[True, (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1]) | (at[1:] // span != at[:-1] // span)]
             spread = np.where(lead, keys, _mixed(keys + doc.view(np.uint64), 7)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(spread[show]), pa.array(keys.view(np.int64)[show]), pa.array(doc[show]), pa.array(at[show])]

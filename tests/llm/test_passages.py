@@ -53,3 +53,11 @@ def test_phrases_that_occur_twice_do_not_split_a_passage():
     earlier = phrase + rows.prose(83, 40).split() + shared
     a, b = (passages.shingles([w.encode() for w in words]) for words in (shared, earlier))
     assert passages.shared_spans(a, b, 50, 0.8) == [(0, 70, 45, 1.0)]
+
+
+def test_every_copy_within_a_document_is_found(spark):
+    shared = rows.prose(84, 80)
+    twice = rows.prose(85, 60) + " " + shared + " " + rows.prose(86, 500) + " " + shared + " " + rows.prose(87, 60)
+    first, second = rows.documents(spark, [shared]), rows.documents(spark, [twice], ids=[2])
+    left = passages.without_repeats(first.union(second)).where("doc_id = 2").first()
+    assert left["text"].split() == (rows.prose(85, 60) + " " + rows.prose(86, 500) + " " + rows.prose(87, 60)).split()
