@@ -20,6 +20,7 @@ from dockcast.llm.common import documents, map_texts, materialize, ranks, small_
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 0
+END_OF_TEXT = "<|endoftext|>"  # one token, with the id after those of the rank file
 
 
 @functools.cache
@@ -27,12 +28,12 @@ def encoder(path: str) -> tiktoken.Encoding:
     """The byte-pair encoding of a rank file (one base64 token and its id per line)."""
     with open(path, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
 
 
 def token_ids(text: bytes, path: str) -> np.ndarray:
     """Token ids of a text as little-endian 32-bit numbers, closed by id 0."""
-    ids = encoder(path).encode_ordinary(text.decode("utf-8", "replace"))
+    ids = encoder(path).encode(text.decode("utf-8", "replace"), allowed_special="all")
     ids.append(END_OF_DOCUMENT)
     return np.array(ids, "<u4")
 

@@ -16,7 +16,6 @@ def test_round_trip(spark, vocabularies):
     texts = [*rows.ODD_TEXTS, *(rows.prose(i, 5 + 13 * i % 900) for i in range(200)), rows.prose(4, 30), rows.prose(4, 30)]
     docs = rows.documents(spark, texts)
     full = Tokenizer.from_file(os.path.join(vocabularies, "byte_bpe_50k.json"))
-    full.encode_special_tokens = True
     pieces = packing.pack(docs, os.path.join(vocabularies, "byte_bpe_50k.tiktoken")).collect()
     of, sequences = defaultdict(list), defaultdict(list)
     for r in pieces:
