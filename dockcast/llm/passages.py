@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm.common import documents, group_starts, in_small_batches, materialize, text_chunks
@@ -299,6 +299,7 @@ def _against_others(docs: DataFrame, links: DataFrame, found: DataFrame, min_wor
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = {}  # the smallest document so far with a signature and the words around it
         for batch in batches:
             for part, each in text_chunks(batch, "text"):
                 for doc, text, places in zip(part.column("id").to_pylist(), each, part.column("places").to_pylist()):
@@ -307,51 +308,86 @@ def _against_others(docs: DataFrame, links: DataFrame, found: DataFrame, min_wor
                         at = p["at"]
                         lo = max(at - 3 * min_words, 0)
                         around = xxhash.xxh3_64_intdigest(b" ".join(words[max(at - min_words, 0) : at + min_words])) - 2**63
-                        rows.append((p["sig"], doc, at, p["source"], around, lo, b" ".join(words[lo : at + 3 * min_words])))
+                        if p["source"] or doc < least.get((p["sig"], around), doc + 1):
+                            rows.append((p["sig"], doc, at, p["source"], lo, b" ".join(words[lo : at + 3 * min_words])))
+                        least[p["sig"], around] = min(doc, least.get((p["sig"], around), doc))
                     for i in range(0, len(rows), 1000):
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i : i + 1000]), kinds)], names=names)
 
-    names = ["sig", "id", "at", "source", "around", "lo", "words"]
-    kinds = [pa.int64()] * 3 + [pa.int32()] + [pa.int64()] * 2 + [pa.binary()]
-    cuts = materialize(texts.mapInArrow(cut, "sig bigint, id bigint, at bigint, source int, around bigint, lo bigint, words binary"), "passages")
+    names = ["sig", "id", "at", "source", "lo", "words"]
+    kinds = [pa.int64()] * 3 + [pa.int32(), pa.int64(), pa.binary()]
+    cuts = materialize(texts.mapInArrow(cut, "sig bigint, id bigint, at bigint, source int, lo bigint, words binary"), "passages")
+    # Few signatures need several blocks: at most one for every SOURCES places.
     sizes = cuts.groupBy("sig").agg(
         F.ceil(F.sum("source") / SOURCES).cast("int").alias("rows"), F.ceil(F.count("*") / TARGETS).cast("int").alias("columns")
     )
-    least = cuts.groupBy("sig", "around").agg(F.min(F.struct("id", "at", "lo", "words")).alias("first"))
-    targets = least.select("sig", "first.*", F.lit(0).alias("source")).join(sizes, "sig")
-    sources = cuts.where("source = 1").select("sig", "id", "at", "lo", "words", "source").join(sizes, "sig")
     row, column = (F.pmod(F.xxhash64("id", "at"), F.col(k)).cast("int") for k in ("rows", "columns"))
-    every = [F.explode(F.sequence(F.lit(0), F.col(k) - 1)) for k in ("rows", "columns")]
-    columns = ["sig", "row", "column", "source", "id", "at", "lo", "words"]
-    dealt = targets.withColumn("row", every[0]).withColumn("column", column).select(columns).union(
-        sources.withColumn("row", row).withColumn("column", every[1]).select(columns)
-    )
+
+    def cell(row: Column, column: Column, source: Column, target: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), source.alias("source"), target.alias("target"))
+
+    yes, no, zero, is_source = F.lit(True), F.lit(False), F.lit(0), F.col("source") == 1
+    as_target = F.transform(F.sequence(zero, F.col("rows") - 1), lambda r: cell(r, column, no, yes))
+    as_source = F.transform(F.sequence(zero, F.col("columns") - 1), lambda c: cell(row, c, yes, no))
+    spread = F.when(is_source, F.concat(as_target, as_source)).otherwise(as_target)
+    cells = F.when(F.col("rows").isNull(), F.array(cell(zero, zero, is_source, yes))).otherwise(spread)
+    large = F.broadcast(sizes.where("rows > 1 or columns > 1"))
+    dealt = cuts.join(large, "sig", "left").select("sig", "id", "at", "lo", "words", F.explode(cells).alias("cell"))
+    dealt = dealt.select("sig", "cell.row", "cell.column", "cell.source", "cell.target", "id", "at", "lo", "words")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, earlier = None, []
+        block, members = None, []
         for batch in batches:
             out = []
-            for *key, source, doc, at, lo, words in zip(*(batch.column(k).to_pylist() for k in columns)):
+            for *key, source, target, doc, at, lo, words in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != block:
-                    block, earlier = key, []
-                ours = shingles(words.split())
-                if not source:
-                    earlier.append((doc, lo, ours))
-                    continue
-                for of, of_lo, theirs in earlier:
-                    if of >= doc:
-                        break
-                    spans = shared_spans(ours, theirs, min_words, similarity)
-                    out += [(doc, lo + first, n, of, of_lo + place, score) for first, n, place, score in spans]
-                    if any(lo + first <= at < lo + first + n for first, n, _, _ in spans):
-                        break
+                    out += _matches(members, min_words, similarity)
+                    block, members = key, []
+                members.append((source, target, doc, at, lo, shingles(words.split())))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=FOUND)
+        out = _matches(members, min_words, similarity)
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=FOUND)
 
-    together = dealt.repartition("sig", "row", "column").sortWithinPartitions("sig", "row", "column", "source", "id", "at")
+    together = dealt.repartition("sig", "row", "column").sortWithinPartitions("sig", "row", "column", "id", "at")
     return together.mapInArrow(compare, FOUND_SQL)
 
 
+def _matches(members: list[tuple], min_words: int, similarity: float) -> list[tuple]:
+    """Passages of a block's sources, each compared with earlier targets until one matches.
+
+    Only targets with enough shingles in common for a passage are looked at closely.
+    """
+    if len(members) < 2:
+        return []
+    out = []
+    every = np.concatenate([m[5] for m in members])
+    order = np.argsort(every, kind="stable")
+    every, owner = every[order], np.repeat(np.arange(len(members)), [len(m[5]) for m in members])[order]
+    for source, _, doc, at, lo, ours in members:
+        if not source:
+            continue
+        own = np.unique(ours)
+        # A passage has this many different shingles at least, however its repeats lie.
+        least = max(min_words - WIDTH + 1 - (len(ours) - len(own)), 1)
+        first, last = (np.searchsorted(every, own, side) for side in ("left", "right"))
+        sizes = last - first
+        holders = owner[np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        held = np.bincount(holders, minlength=len(members))
+        for k in np.flatnonzero(held >= similarity * least):
+            _, target, of, _, of_lo, theirs = members[k]
+            if of >= doc:
+                break
+            if not target:
+                continue
+            spans = shared_spans(ours, theirs, min_words, similarity)
+            out += [(doc, lo + start, n, of, of_lo + place, score) for start, n, place, score in spans]
+            if any(lo + start <= at < lo + start + n for start, n, _, _ in spans):
+                break
+    return out
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """One row per near-duplicate passage: doc_id, first_word, n_words, match_doc_id,
     match_first_word and similarity; the match is in a document with a smaller doc_id.

@@ -61,3 +61,13 @@ def test_every_copy_within_a_document_is_found(spark):
     first, second = rows.documents(spark, [shared]), rows.documents(spark, [twice], ids=[2])
     left = passages.without_repeats(first.union(second)).where("doc_id = 2").first()
     assert left["text"].split() == (rows.prose(85, 60) + " " + rows.prose(86, 500) + " " + rows.prose(87, 60)).split()
+
+
+def test_blocks_do_not_change_what_is_found(spark, monkeypatch):
+    shared = rows.prose(88, 60).split()
+    variants = [[f"v{k}" if i % 20 == k % 20 else w for i, w in enumerate(shared)] for k in range(12)]
+    texts = [" ".join([*rows.prose(500 + k, 60).split(), *v, *rows.prose(600 + k, 60).split()]) for k, v in enumerate(variants * 2)]
+    docs = rows.documents(spark, texts)
+    monkeypatch.setattr(passages, "SOURCES", 3)
+    monkeypatch.setattr(passages, "TARGETS", 4)
+    assert {r["doc_id"] for r in passages.repeated_passages(docs).collect()} >= set(range(13, 25))
