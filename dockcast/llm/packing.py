@@ -2,61 +2,20 @@
 
 from __future__ import annotations
 
-import base64
-import functools
-import os
 import zlib
-from collections import defaultdict
-from collections.abc import Callable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dockcast.llm.common import documents, map_texts, materialize, ranks, small_table
+from dockcast.llm.common import documents, in_small_batches, text_chunks
+from dockcast.llm.tokens import byte_level_encoder, vocabulary
 
-#: How the byte-level vocabulary splits text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 0
-END_OF_TEXT = "<|endoftext|>"  # one token, with the id after those of the rank file
-
-
-@functools.cache
-def encoder(path: str) -> tiktoken.Encoding:
-    """The byte-pair encoding of a rank file (one base64 token and its id per line)."""
-    with open(path, "rb") as lines:
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
-
-
-def token_ids(text: bytes, path: str) -> np.ndarray:
-    """Token ids of a text as little-endian 32-bit numbers, closed by id 0."""
-    ids = encoder(path).encode(text.decode("utf-8", "replace"), allowed_special="all")
-    ids.append(END_OF_DOCUMENT)
-    return np.array(ids, "<u4")
-
-
-def pieces(docs: DataFrame, path: str, size: int, payload: str, value: Callable[[bytes], object]) -> DataFrame:
-    """(doc_id, start, length, doc_tokens, payload): documents cut every ``size`` tokens.
-
-    ``value`` turns a piece's packed ids into the column that ``payload`` declares.
-    """
-
-    def rows(texts: list[bytes]) -> list[pa.Array]:
-        out = []
-        for text in texts:
-            ids = token_ids(text, path)
-            cut = range(0, len(ids), size)
-            out.append([(s, min(size, len(ids) - s), len(ids), value(ids[s : s + size].tobytes())) for s in cut])
-        return [pa.array([[dict(zip(names, x)) for x in doc] for doc in out], kind)]
-
-    name, sql = payload.split()
-    names = ["start", "length", "doc_tokens", name]
-    kind = pa.list_(pa.struct(list(zip(names, [pa.int64()] * 3 + [pa.binary() if sql == "binary" else pa.int64()]))))
-    found = map_texts(docs, ["doc_id"], f"pieces array<struct<start:bigint,length:bigint,doc_tokens:bigint,{name}:{sql}>>", rows)
-    return found.select("doc_id", F.inline("pieces"))
+BLOCK_TOKENS = 1 << 22  # tokens packed at once, about; 16 MB of ids
 
 
 def pack_lengths(counts: dict[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:
@@ -85,45 +44,82 @@ def pack_lengths(counts: dict[int, int], size: int) -> list[tuple[tuple[int, ...
     return [x for packs in room.values() for x in packs]
 
 
-def places(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int, int, int]]:
-    """(length, first, last, sequence_id, offset): pieces of a length, by rank from first to
-    last, go to consecutive sequences from sequence_id on, at offset."""
-    used: dict[int, int] = defaultdict(int)
-    out, sequence = [], 0
-    for pattern, n in patterns:
-        offset = 0
+def places(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The sequence and offset of each piece, and the number of sequences.
+
+    Patterns are made from the histogram of lengths alone; the pieces of a length then
+    fill its slots by rank.
+    """
+    by_length = np.argsort(lengths, kind="stable")
+    used = dict(zip(*(x.tolist() for x in np.unique(lengths[by_length], return_index=True))))
+    sequence, offset, sequences = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
+    for pattern, n in pack_lengths(Counter(lengths.tolist()), size):
+        at = 0
         for length in pattern:
-            out.append((length, used[length], used[length] + n - 1, sequence, offset))
+            pieces = by_length[used[length] : used[length] + n]
+            sequence[pieces], offset[pieces] = sequences + np.arange(n), at
             used[length] += n
-            offset += length
-        sequence += n
-    return out
+            at += length
+        sequences += n
+    return sequence, offset, sequences
 
 
 def pack(
-    docs: DataFrame, path: str, size: int = 1024, payload: str = "ids binary", value: Callable[[bytes], object] = bytes
+    docs: DataFrame,
+    path: str,
+    size: int = 1024,
+    payload: str = "ids binary",
+    value: Callable[[bytes], object] = bytes,
+    block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """One row per piece: doc_id, start, length, doc_tokens, sequence_id, offset and the payload.
 
-    The payload is the piece's token ids (little-endian 32-bit) or what ``value``
-    makes of them. Only the histogram of lengths, at most ``size`` rows, reaches the
-    driver, and the table of places depends on it alone. An empty or null text is
-    one closing token; rows that repeat a document are packed each.
+    A document's ids are closed by id 0 and cut every ``size``. The payload is the
+    piece's ids (little-endian 32-bit) or what ``value`` makes of them. Each task packs
+    blocks of about ``block_tokens`` by themselves, so nothing is shuffled and at
+    most one sequence a block stays short; a sequence's number holds its task's.
+    An empty or null text is one closing token; rows that repeat a document are packed each.
     """
-    spark = docs.sparkSession
-    cut = materialize(pieces(docs, path, size, payload, value), "packing")
-    counts = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}
-    table = small_table(spark, places(pack_lengths(counts, size)), "len bigint, first bigint, last bigint, at bigint, offset bigint")
-    ranked = ranks(cut, "length", ["doc_id", "start"], "rank")
-    fits = (F.col("length") == F.col("len")) & F.col("rank").between(F.col("first"), F.col("last"))
-    return ranked.join(F.broadcast(table), fits).select(
-        "doc_id", "start", "length", "doc_tokens", (F.col("at") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset", payload.split()[0]
-    )
+    name, sql = payload.split()
+    names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", name]
+    last = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        """Pieces of whole documents: doc_id, start, length, doc_tokens, payload."""
+        encode, block, tokens = byte_level_encoder(path), [], 0
+        for batch in batches:
+            for part, texts in text_chunks(batch, "text"):
+                packed = encode([t.decode("utf-8", "replace") for t in texts])
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), packed):
+                    ids += last
+                    n = len(ids) // 4
+                    block += [(doc_id, s, min(size, n - s), n, value(ids[4 * s : 4 * (s + size)])) for s in range(0, n, size)]
+                    tokens += n
+                if tokens >= block_tokens:
+                    yield block
+                    block, tokens = [], 0
+        if block:
+            yield block
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 33
+        for block in blocks(batches):
+            doc_ids, *numbers, values = zip(*block)
+            sequence, offset, n = places(np.array(numbers[1]), size)
+            columns = [doc_ids, *numbers, first + sequence, offset]
+            kinds = [id_kind, *[pa.int64()] * 5, pa.binary() if sql == "binary" else pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip([*columns, values], kinds)], names=names)
+            first += n
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    id_kind = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
+    schema = f"doc_id {kind}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, {payload}"
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(run, schema)
 
 
 def default_vocabulary() -> str:
-    """The byte-level rank file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return vocabulary("byte_bpe_50k.json")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -13,10 +13,10 @@ from tests.llm import rows
 
 
 def test_round_trip(spark, vocabularies):
-    texts = [*rows.ODD_TEXTS, *(rows.prose(i, 5 + 13 * i % 900) for i in range(200)), rows.prose(4, 30), rows.prose(4, 30)]
+    texts = [*rows.ODD_TEXTS, *(rows.prose(i, 5 + 13 * i % 900) for i in range(200)), rows.prose(4, 30), rows.prose(4, 30), " " * 1_000_000, "\n" * 1_000_000]
     docs = rows.documents(spark, texts)
     full = Tokenizer.from_file(os.path.join(vocabularies, "byte_bpe_50k.json"))
-    pieces = packing.pack(docs, os.path.join(vocabularies, "byte_bpe_50k.tiktoken")).collect()
+    pieces = packing.pack(docs, os.path.join(vocabularies, "byte_bpe_50k.json")).collect()
     of, sequences = defaultdict(list), defaultdict(list)
     for r in pieces:
         ids = np.frombuffer(r["ids"], "<u4")
@@ -48,6 +48,21 @@ def test_patterns_use_every_length():
 
 
 def test_odd_rows(odd, no_documents, vocabularies):
-    path = os.path.join(vocabularies, "byte_bpe_50k.tiktoken")
+    path = os.path.join(vocabularies, "byte_bpe_50k.json")
     assert packing.pack(odd, path).where("start = 0").count() == odd.count()
     assert packing.pack(no_documents, path).count() == 0
+
+
+def test_blocks_and_tasks_number_their_own_sequences(spark, vocabularies):
+    """With many blocks a task, every sequence still holds gapless pieces of one block."""
+    docs = rows.documents(spark, [rows.prose(i, 40 + i) for i in range(300)]).repartition(4)
+    path = os.path.join(vocabularies, "byte_bpe_50k.json")
+    pieces = packing.pack(docs, path, payload="ids_crc32 bigint", value=len, block_tokens=5_000).collect()
+    sequences = defaultdict(list)
+    for r in pieces:
+        sequences[r["sequence_id"]].append((r["offset"], r["length"]))
+    for members in sequences.values():
+        members.sort()
+        assert [o for o, _ in members] == list(np.cumsum([0, *(n for _, n in members)]))[:-1]
+        assert sum(n for _, n in members) <= 1024
+    assert {r["doc_id"] for r in pieces} == set(range(1, 301))
