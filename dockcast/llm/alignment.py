@@ -21,19 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm.common import documents, map_texts, materialize
-from dockcast.llm.tokens import byte_level_encoder, piece_encoder, vocabulary
+from dockcast.llm.tokens import Known, byte_characters, byte_level_encoder, piece_encoder, vocabulary
 
 KEPT_WINDOWS = 1 << 19  # aligned windows that a worker remembers
 KEPT_LINKS = 1 << 23  # links in them
 SHARED_PAIRS = 1 << 19  # rows of the pair table that every executor may hold
-#: Byte values that byte-level vocabularies write as their own character; the others follow from U+0100 on.
-PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 def byte_level_tokens(path: str) -> list[bytes]:
     """The bytes of each id of a byte-level vocabulary file."""
-    others = [b for b in range(256) if b not in PRINTABLE]
-    byte_of = {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(others)}
+    byte_of = {c: b for b, c in byte_characters().items()}
     with open(path, encoding="utf-8") as file:
         ids = json.load(file)["model"]["vocab"]
     out = [b""] * (max(ids.values()) + 1)
@@ -80,12 +77,13 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.windows: dict[tuple[bytes, bytes], int] = {}
-        self.texts: list[bytes] = []  # the groups of a window, as text
+        self.windows = Known(self.add)  # numbers of windows by their ids
+        self.texts: list[str] = []  # the groups of a window
+        self.data: list[bytes] = []  # its bytes, or nothing if the two sides differ
         self.groups, self.links, self.first = array("q"), array("q"), array("q", [0])
 
-    def add(self, key: tuple[bytes, bytes]) -> None:
-        """Aligns a window of ids and remembers it."""
+    def add(self, key: tuple[bytes, bytes]) -> int:
+        """Aligns a window of ids and numbers it."""
         a, b = (np.frombuffer(ids, "<u4") for ids in key)
         sizes = [lengths[ids].tolist() for lengths, ids in zip(self.lengths, (a, b))]
         a, b = a.tolist(), b.tolist()
@@ -95,10 +93,12 @@ class Aligner:
             if closed:
                 groups.append(",".join(map(str, a[from_a : i + 1])) + "|" + ",".join(map(str, b[from_b : j + 1])))
                 from_a, from_b = i + 1, j + 1
-        self.windows[key] = len(self.texts)
+        data = [b"".join(map(tokens.__getitem__, ids)) for tokens, ids in zip(self.tokens, (a, b))]
+        self.data.append(data[0] if data[0] == data[1] else b"")
         self.texts.append(";".join(groups))
         self.groups.append(len(groups))
         self.first.append(len(self.links))
+        return len(self.texts) - 1
 
     def cut(self, ids: list[np.ndarray]) -> tuple[np.ndarray, list[tuple[bytes, bytes]]]:
         """Where windows start, in bytes, and the ids of each: cuts lie where both sides start a token with a space."""
@@ -115,20 +115,19 @@ class Aligner:
         if len(self.texts) > KEPT_WINDOWS or len(self.links) > KEPT_LINKS:
             self.forget()
         spaced = [" " + t.decode("utf-8", "replace") for t in texts]
-        packed = [encode(spaced) for encode in self.encoders]
-        sound = [
-            bool(text) and all(b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())) == b" " + text for tokens, ids in zip(self.tokens, both))
-            for text, *both in zip(texts, *packed)
-        ]
-        use = np.flatnonzero(sound)
-        counts = [np.array([len(x) // 4 if ok else 0 for x, ok in zip(ids, sound)], np.int64) for ids in packed]
-        at, keys = self.cut([np.frombuffer(b"".join(ids[i] for i in use), "<u4") for ids in packed])
-        for key in set(keys) - self.windows.keys():
-            self.add(key)
+        packed = [[np.frombuffer(ids, "<u4") for ids in encode(spaced)] for encode in self.encoders]
+        # Texts whose tokens have another length can't be cut; the rest is compared byte for byte.
+        use = [i for i, t in enumerate(texts) if t and all(int(lengths[ids[i]].sum()) == len(t) + 1 for lengths, ids in zip(self.lengths, packed))]
+        at, keys = self.cut([np.concatenate([np.zeros(0, "<u4"), *(ids[i] for i in use)]) for ids in packed])
         window = np.fromiter(map(self.windows.__getitem__, keys), np.int64, len(keys))
-        begins = np.cumsum([0, *(len(texts[i]) + 1 for i in use)])
-        edges = np.searchsorted(at, begins)
-        owner = np.repeat(use, np.diff(edges))
+        edges = np.searchsorted(at, np.cumsum([0, *(len(texts[i]) + 1 for i in use)]))
+        order, whole, sound = window.tolist(), [""] * len(texts), np.zeros(len(texts), bool)
+        for i, low, high in zip(use, edges, edges[1:]):
+            if b"".join(map(self.data.__getitem__, order[low:high])) == b" " + texts[i]:
+                sound[i], whole[i] = True, payload(";".join(map(self.texts.__getitem__, order[low:high])))
+        counts = [np.array([len(x) for x in ids], np.int64) * sound for ids in packed]
+        owner = np.repeat(np.array(use, np.int64), np.diff(edges))
+        window, owner = window[sound[owner]], owner[sound[owner]]
         first, groups, links = (np.frombuffer(x, np.int64) if len(x) else np.zeros(0, np.int64) for x in (self.first, self.groups, self.links))
         size = first[window + 1] - first[window]
         within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
@@ -136,10 +135,6 @@ class Aligner:
         found, times = np.unique(np.repeat(owner, size) * span + links[np.repeat(first[window], size) + within], return_counts=True)
         of, pair = np.divmod(found, span)
         a, b = np.divmod(pair, len(self.tokens[1]))
-        whole = [""] * len(texts)
-        order = window.tolist()
-        for i, low, high in zip(use, edges, edges[1:]):
-            whole[i] = payload(";".join(map(self.texts.__getitem__, order[low:high])))
         per_text = [np.bincount(owner, weights, len(texts)).astype(np.int64) for weights in (groups[window], size)]
         kinds = [pa.array(x.astype(np.int32)) for x in (a, b, times)]
         pairs = pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(texts) + 1)), pa.int32()), pa.StructArray.from_arrays(kinds, ["a", "b", "times"]))

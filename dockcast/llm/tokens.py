@@ -11,32 +11,49 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
+import regex
 import sentencepiece
 from tokenizers import Tokenizer
 
 #: Unicode white space: the characters that the byte-level vocabulary splits at.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: The parts of a text within which a byte-level vocabulary merges.
+PARTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 KEPT_WORDS = 1 << 20  # words whose ids a worker remembers; about 200 MB
 LONG_WORD = 256  # longer ones are encoded each time
 SECTION = 1 << 20  # characters cut into words at once
 
 
+class Known(dict):
+    """Values by key, each computed when first asked for."""
+
+    def __init__(self, compute: Callable):
+        self.compute = compute
+
+    def __missing__(self, key):
+        value = self.compute(key)
+        if len(key) <= LONG_WORD:
+            self[key] = value
+        return value
+
+
 class WordEncoder:
     """Turns texts into packed ids (little-endian, 32 bits each).
 
-    ``encode`` gives the ids of a list of words. A word is ``gap`` characters followed
-    by others, so it starts with its white space; ids must not depend on what lies
-    beyond a word. ``size`` is the number of different ids. The text is never shortened: a word may be as long as the text.
+    ``encode`` gives the ids of a word. A word is ``gap`` characters followed by
+    others, so it starts with its white space; ids must not depend on what lies
+    beyond a word. ``size`` is the number of different ids. The text is never
+    shortened: a word may be as long as the text.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], gap: str, size: int):
-        self.encode, self.size = encode, size
+    def __init__(self, encode: Callable[[str], Sequence[int]], gap: str, size: int):
+        self.size = size
         self.words = re.compile(f"[{gap}]*[^{gap}]+|[{gap}]+")
         self.border = re.compile(f"(?<=[^{gap}])(?=[{gap}])")
-        self.known: dict[str, bytes] = {}
+        self.known = Known(lambda word: array("I", encode(word)).tobytes())
 
     def sections(self, text: str) -> Iterator[str]:
         """The text in parts of about ``SECTION`` characters that end with a word."""
@@ -46,27 +63,18 @@ class WordEncoder:
             start = border.start()
         yield text[start:]
 
-    def section_ids(self, texts: list[str]) -> list[bytes]:
-        cut = [self.words.findall(t) for t in texts]
+    def __call__(self, texts: Sequence[str]) -> list[bytes]:
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        new = list(set().union(*cut) - self.known.keys())
-        found = dict(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode(new))))
-        self.known.update(found)
-        out = [b"".join(map(self.known.__getitem__, words)) for words in cut]
-        for word in found:
-            if len(word) > LONG_WORD:
-                del self.known[word]
-        return out
+        ids = self.known.__getitem__
+        return [b"".join(b"".join(map(ids, self.words.findall(part))) for part in self.sections(text)) for text in texts]
 
-    def __call__(self, texts: Sequence[str]) -> list[bytes]:
-        out = [b""] * len(texts)
-        short = [i for i, t in enumerate(texts) if len(t) <= SECTION]
-        for i, ids in zip(short, self.section_ids([texts[i] for i in short])):
-            out[i] = ids
-        for i in set(range(len(texts))) - set(short):
-            out[i] = b"".join(self.section_ids([part])[0] for part in self.sections(texts[i]))
-        return out
+
+def byte_characters() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte: its own if printable, else one from U+0100 on."""
+    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in own]
+    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 @functools.cache
@@ -76,10 +84,19 @@ def byte_level_encoder(path: str, markers: bool = True) -> WordEncoder:
     With ``markers`` a special token's string in a text becomes that token, which is
     the library's default; otherwise it is encoded like any other text.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     full = Tokenizer.from_file(path)
     full.encode_special_tokens = not markers
-    return WordEncoder(lambda words: [e.ids for e in full.encode_batch_fast(words, add_special_tokens=False)], SPACE, full.get_vocab_size())
+    special = [t.content for t in full.get_added_tokens_decoder().values()] if markers else []
+    model, written = full.model, byte_characters()
+
+    def encode(word: str) -> list[int]:
+        if any(s in word for s in special):
+            return full.encode(word, add_special_tokens=False).ids
+        # The model alone, on the same parts, takes half the time.
+        parts = [p.encode().decode("latin-1").translate(written) for p in PARTS.findall(word)]
+        return [token.id for part in parts for token in model.tokenize(part)]
+
+    return WordEncoder(encode, SPACE, full.get_vocab_size())
 
 
 @functools.cache
@@ -87,7 +104,7 @@ def piece_encoder(path: str) -> WordEncoder:
     """Encoder of a SentencePiece model, for texts that already start with its added space."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     space = [model.piece_to_id("\u2581")]  # the model adds no space to an empty text
-    return WordEncoder(lambda words: [ids or space for ids in model.encode([w[1:] for w in words], num_threads=1)], " ", len(model))
+    return WordEncoder(lambda word: model.encode(word[1:]) or space, " ", len(model))
 
 
 def vocabulary(name: str) -> str:
