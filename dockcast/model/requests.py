@@ -12,6 +12,7 @@ REQUEST_FIELDS = ("station_id",) + tuple(c for c in FEATURE_COLUMNS if c != "sta
 
 INVALID = "invalid_request"
 UNKNOWN = "unknown_station"
+NO_HISTORY = "no_history"
 OK = "ok"
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from dockcast.config import DEFAULT, FEATURE_TABLE_COLUMNS, ForecastConfig
 from dockcast.functions.parsing import month_text, normalize_station_id, with_calendar
 from dockcast.model import forecaster as fc
-from dockcast.model.requests import OK, REQUEST_FIELDS, request_status
+from dockcast.model.requests import INVALID, NO_HISTORY, OK, REQUEST_FIELDS, UNKNOWN, request_status
 from dockcast.operators import features as feat
 from dockcast.operators import metrics
+from dockcast.operators.history import latest_rows
 from dockcast.operators.selection import in_time_range, nth_station, require_rows, restrict_to_stations, series_order
 from dockcast.operators.series import add_offsets, day_bucket
 from dockcast.plans.run import ForecastRun, count_row
@@ -239,6 +240,60 @@ def forecast_latest_station_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def score_from_history(model: PipelineModel, requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Forecasts for stations at moments, with all inputs looked up in the snapshot history.
+
+    Only station_id and requested_at (UTC wall time) of a request count. Its inputs are
+    the station's latest snapshot up to that moment, however old, and the three before it.
+    status is 'invalid_request' without a station id, else 'unknown_station' if the model
+    lacks the station, else 'no_history' without four snapshots or with a lag missing, else 'ok'.
+    """
+    spark = requests.sparkSession
+    asked = requests.select("request_id", normalize_station_id("station_id").alias("station_id"), F.col("requested_at").cast("timestamp_ntz").alias("moment"))
+    known = fc.model_dictionary(spark, model).select("station_id", F.lit(True).alias("known"))
+    asked = asked.join(known, "station_id", "left")
+    history = latest_rows(asked.where("known"), snapshots, "station_id", "last_updated", ["num_bikes_available", "num_docks_available"], 4)
+    found = asked.join(history, ["station_id", "moment"], "left")
+    lags = {f"lag_{k}": F.get("latest", F.lit(k))["num_bikes_available"].cast("double") for k in (1, 2, 3)}
+    missing = F.lit(False)
+    for name in lags:
+        missing = missing | F.col(name).isNull()
+    status = (
+        F.when(F.col("station_id").isNull(), INVALID).when(F.col("known").isNull(), UNKNOWN).when(missing, NO_HISTORY).otherwise(OK)
+    )
+    newest = F.get("latest", F.lit(0))
+    inputs = found.withColumns(lags | {c: newest[c] for c in ("last_updated", "num_docks_available")}).withColumn("status", status)
+    # Rows that aren't 'ok' pass through the model with placeholder inputs, so nothing is joined back.
+    ok, any_time = F.col("status") == OK, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    filled = {"station_id": F.lit(fc.model_labels(model)[0]), "last_updated": any_time} | {c: F.lit(0.0) for c in lags}
+    ready = inputs.withColumns({c: F.when(ok, F.col(c)).otherwise(x) for c, x in filled.items()})
+    scored = fc.predict(model, with_calendar(ready, "last_updated"))
+    shown = ("last_updated", "num_docks_available", *lags, "prediction")
+    return scored.select("request_id", "status", *[F.when(ok, F.col(c)).alias(c) for c in shown])
+
+
+def forecast_requests_from_history(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Forecasts each request's station at its moment, without inputs from the caller."""
+    run = ForecastRun(spark, root, cfg)
+    _, path = main_forecaster(run)
+    return score_from_history(fc.load_model(path), run.requests, run.clean)
+
+
+def empty_station_warning_quality(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Per station, how often forecaster and persistence warn of no bikes, and how often rightly.
+
+    A forecast below 0.5 warns; the warning is a hit if no bikes were there six snapshots on.
+    """
+    run = ForecastRun(spark, root, cfg)
+    model, _ = main_forecaster(run)
+    empty = F.col("target") == 0
+    counts = [F.count(F.lit(1)).alias("n_rows"), F.count_if(empty).alias("n_empty")]
+    for name, forecast in (("persistence", "lag_1"), ("model", "prediction")):
+        warns = F.col(forecast) < 0.5
+        counts += [F.count_if(warns).alias(f"{name}_warnings"), F.count_if(warns & empty).alias(f"{name}_hits")]
+    return test_predictions(run, model).groupBy("station_id").agg(*counts)
+
+
 # Tuning -------------------------------------------------------------------
 
 
