@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from dockcast.llm.common import documents, map_texts, materialize
 from dockcast.llm.tokens import Known, byte_characters, byte_level_encoder, piece_encoder, vocabulary
 
-KEPT_WINDOWS = 1 << 19  # aligned windows that a worker remembers
-KEPT_LINKS = 1 << 23  # links in them
+KEPT_WINDOWS = 1 << 18  # aligned windows that a worker remembers; about 120 MB
+KEPT_LINKS = 1 << 22  # links in them
 SHARED_PAIRS = 1 << 19  # rows of the pair table that every executor may hold
 
 
@@ -48,22 +48,21 @@ def piece_tokens(path: str) -> list[bytes]:
     return [bytes.fromhex(m[1]) if (m := single.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
 
 
-def overlaps(a: list[int], b: list[int]) -> Iterator[tuple[int, int, bool]]:
-    """Places of each two tokens whose bytes overlap, from the tokens' lengths, and whether both end there."""
+def overlaps(a: list[bytes], b: list[bytes]) -> Iterator[tuple[int, int, bool]]:
+    """Places of each two tokens whose bytes overlap, and whether both end there."""
     i = j = 0
-    left_a, left_b = a[0], b[0]
+    ahead = len(a[0]) - len(b[0])  # how much further the A token reaches
     while True:
-        step = min(left_a, left_b)
-        left_a, left_b = left_a - step, left_b - step
-        yield i, j, left_a == left_b
-        if not left_a:
+        yield i, j, not ahead
+        next_a, next_b = ahead <= 0, ahead >= 0
+        if next_a:
             i += 1
             if i == len(a):
                 return
-            left_a = a[i]
-        if not left_b:
+            ahead += len(a[i])
+        if next_b:
             j += 1
-            left_b = b[j]
+            ahead -= len(b[j])
 
 
 class Aligner:
@@ -84,17 +83,16 @@ class Aligner:
 
     def add(self, key: tuple[bytes, bytes]) -> int:
         """Aligns a window of ids and numbers it."""
-        a, b = (np.frombuffer(ids, "<u4") for ids in key)
-        sizes = [lengths[ids].tolist() for lengths, ids in zip(self.lengths, (a, b))]
-        a, b = a.tolist(), b.tolist()
+        a, b = (memoryview(ids).cast("I").tolist() for ids in key)
+        bytes_a, bytes_b = ([tokens[i] for i in ids] for tokens, ids in zip(self.tokens, (a, b)))
         groups, from_a, from_b = [], 0, 0
-        for i, j, closed in overlaps(*sizes):
+        for i, j, closed in overlaps(bytes_a, bytes_b):
             self.links.append(a[i] * len(self.tokens[1]) + b[j])
             if closed:
                 groups.append(",".join(map(str, a[from_a : i + 1])) + "|" + ",".join(map(str, b[from_b : j + 1])))
                 from_a, from_b = i + 1, j + 1
-        data = [b"".join(map(tokens.__getitem__, ids)) for tokens, ids in zip(self.tokens, (a, b))]
-        self.data.append(data[0] if data[0] == data[1] else b"")
+        whole = b"".join(bytes_a)
+        self.data.append(whole if whole == b"".join(bytes_b) else b"")
         self.texts.append(";".join(groups))
         self.groups.append(len(groups))
         self.first.append(len(self.links))

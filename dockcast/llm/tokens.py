@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The parts of a text within which a byte-level vocabulary merges.
 PARTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-KEPT_WORDS = 1 << 20  # words whose ids a worker remembers; about 200 MB
+KEPT_WORDS = 1 << 19  # words whose ids a worker remembers for each vocabulary; about 100 MB
 LONG_WORD = 256  # longer ones are encoded each time
 SECTION = 1 << 20  # characters cut into words at once
 
@@ -92,6 +92,8 @@ def byte_level_encoder(path: str, markers: bool = True) -> WordEncoder:
     def encode(word: str) -> list[int]:
         if any(s in word for s in special):
             return full.encode(word, add_special_tokens=False).ids
+        if word.isascii() and word[0] == " " and word[1:].isalpha():  # a single part, written as it is
+            return [token.id for token in model.tokenize(written[0x20] + word[1:])]
         # The model alone, on the same parts, takes half the time.
         parts = [p.encode().decode("latin-1").translate(written) for p in PARTS.findall(word)]
         return [token.id for part in parts for token in model.tokenize(part)]
