@@ -82,7 +82,7 @@ def expected(texts, paths):
 TEXTS = [
     *rows.ODD_TEXTS, *(rows.prose(i, 3 + 17 * i % 400) for i in range(60)), *[rows.prose(4, 50)] * 5,
     "a▁b", "▁", " lead", "trail  ", "tabs\t\there", "<s> </s> <|endoftext|>", "x" * 3_000, "naïve​joiner", "日本語 の テキスト", "é é ﬁ Å",
-]
+]
 
 
 def test_equals_plain_comparison(spark, paths):
