@@ -51,16 +51,16 @@ def test_predictions(run: ForecastRun, model: PipelineModel) -> DataFrame:
     return fc.predict(model, run.test_table)
 
 
-def train_forecaster(spark: SparkSession, root: str) -> DataFrame:
+def train_forecaster(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Trains (or reloads) the forecaster and scores every test feature row."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     model, _ = main_forecaster(run)
     return test_predictions(run, model).select(*PREDICTION_COLUMNS)
 
 
-def evaluate_forecaster(spark: SparkSession, root: str) -> DataFrame:
+def evaluate_forecaster(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """MAE and RMSE of the forecaster over the test feature rows."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     model, _ = main_forecaster(run)
     return metrics.error_summary(test_predictions(run, model), "prediction")
 
@@ -81,31 +81,31 @@ def train_postal_code_forecaster(
     return count_row(n_stations=run.stations, n_train=run.train_table).crossJoin(errors).crossJoin(persistence)
 
 
-def model_error_by_station(spark: SparkSession, root: str) -> DataFrame:
+def model_error_by_station(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Per-station forecaster and persistence MAE on the test period."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     model, _ = main_forecaster(run)
     return metrics.model_vs_persistence(test_predictions(run, model), ["station_id"])
 
 
-def model_error_by_hour(spark: SparkSession, root: str) -> DataFrame:
+def model_error_by_hour(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Forecaster and persistence MAE per UTC hour on the test period."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     model, _ = main_forecaster(run)
     return metrics.model_vs_persistence(test_predictions(run, model), ["hour"])
 
 
-def model_error_by_month(spark: SparkSession, root: str) -> DataFrame:
+def model_error_by_month(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Forecaster and persistence MAE per month of the test period."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     model, _ = main_forecaster(run)
     rows = test_predictions(run, model).withColumn("month", month_text("last_updated"))
     return metrics.model_vs_persistence(rows, ["month"])
 
 
-def station_trace(spark: SparkSession, root: str) -> DataFrame:
+def station_trace(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Actual counts, targets and predictions of the second selected station over a week."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     model, _ = main_forecaster(run)
     station = nth_station(run.stations, run.cfg.trace_index).select("station_id")
     rows = in_time_range(run.test_table, run.cfg.trace_start, run.cfg.trace_end)
@@ -115,16 +115,16 @@ def station_trace(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Importance of each of the nine inputs in the trained forecaster."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     model, _ = main_forecaster(run)
     return fc.feature_importances(spark, model)
 
 
-def list_model_stations(spark: SparkSession, root: str) -> DataFrame:
+def list_model_stations(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """The station ids the saved forecaster can score, with their codes, read from storage."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     _, path = main_forecaster(run)
     return fc.model_dictionary(spark, fc.load_model(path))
 
@@ -154,9 +154,9 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     )
 
 
-def score_forecast_requests(spark: SparkSession, root: str) -> DataFrame:
+def score_forecast_requests(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Scores the table of forecast requests with the saved forecaster."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     _, path = main_forecaster(run)
     return score_requests(fc.load_model(path), run.requests)
 
@@ -189,17 +189,17 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def export_test_predictions(spark: SparkSession, root: str) -> DataFrame:
+def export_test_predictions(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Writes the test feature rows with predictions to a CSV folder and reads it back."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     model, _ = main_forecaster(run)
     path = export_predictions(test_predictions(run, model), fresh_dir(spark, "predictions"))
     return read_predictions(spark, path)
 
 
-def save_and_reload_forecaster(spark: SparkSession, root: str) -> DataFrame:
+def save_and_reload_forecaster(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Saves the forecaster with its dictionary, reloads it, and scores with both."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     model, _ = main_forecaster(run)
     path = fc.save_model(model, fresh_dir(spark, "saved_model"))
     reloaded = fc.load_model(path)
@@ -228,9 +228,9 @@ def latest_features(clean: DataFrame) -> DataFrame:
     )
 
 
-def forecast_latest_station_state(spark: SparkSession, root: str) -> DataFrame:
+def forecast_latest_station_state(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Forecast for every known station from its latest clean snapshot and the three before it."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     _, path = main_forecaster(run)
     model = fc.load_model(path)
     known = fc.model_dictionary(spark, model).select("station_id")
@@ -327,9 +327,9 @@ def grid_results(run: ForecastRun) -> DataFrame:
     )
 
 
-def grid_search_candidates(spark: SparkSession, root: str) -> DataFrame:
+def grid_search_candidates(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Each tuning candidate fitted on the ordered holdout's training part, with its validation MAE."""
-    return grid_results(ForecastRun(spark, root))
+    return grid_results(ForecastRun(spark, root, cfg))
 
 
 def pick_best(results: DataFrame) -> DataFrame:
@@ -337,9 +337,9 @@ def pick_best(results: DataFrame) -> DataFrame:
     return results.orderBy(F.col("mae").asc(), F.col("candidate").asc()).limit(1)
 
 
-def best_candidate(spark: SparkSession, root: str) -> DataFrame:
+def best_candidate(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """The tuning candidate with the lowest holdout MAE."""
-    return pick_best(grid_results(ForecastRun(spark, root)))
+    return pick_best(grid_results(ForecastRun(spark, root, cfg)))
 
 
 def best_params(run: ForecastRun) -> fc.TreeParams:
@@ -361,9 +361,9 @@ def year_fold_model(run: ForecastRun, params: fc.TreeParams) -> PipelineModel:
     return model
 
 
-def validate_by_year(spark: SparkSession, root: str) -> DataFrame:
+def validate_by_year(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Best candidate fitted on 2021 feature rows and measured on 2022 rows."""
-    return _validate_by_year(ForecastRun(spark, root))
+    return _validate_by_year(ForecastRun(spark, root, cfg))
 
 
 def _validate_by_year(run: ForecastRun) -> DataFrame:
@@ -375,9 +375,9 @@ def _validate_by_year(run: ForecastRun) -> DataFrame:
     return count_row(n_fit=fit).crossJoin(err)
 
 
-def generalization_gap(spark: SparkSession, root: str) -> DataFrame:
+def generalization_gap(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Training and validation MAE of the year-fold model, and their difference."""
-    return _generalization_gap(ForecastRun(spark, root))
+    return _generalization_gap(ForecastRun(spark, root, cfg))
 
 
 def _generalization_gap(run: ForecastRun) -> DataFrame:
@@ -388,9 +388,9 @@ def _generalization_gap(run: ForecastRun) -> DataFrame:
     return tr.crossJoin(va).withColumn("gap", F.col("val_mae") - F.col("train_mae"))
 
 
-def grid_search_by_year(spark: SparkSession, root: str) -> DataFrame:
+def grid_search_by_year(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Every candidate fitted on the 2021 fold and ranked by its MAE on 2022."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     _, val = _folds(run)
     rows = []
     for cand, params in candidates(run):
@@ -405,9 +405,9 @@ def grid_search_by_year(spark: SparkSession, root: str) -> DataFrame:
     return res.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def retrain_with_best_params(spark: SparkSession, root: str) -> DataFrame:
+def retrain_with_best_params(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """The forecaster refitted on all training features with the tuned parameters."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     model, _ = main_forecaster(run, best_params(run))
     return test_predictions(run, model).select(*PREDICTION_COLUMNS)
 
@@ -417,9 +417,9 @@ BACKTEST_END = datetime(2023, 1, 1)
 BACKTEST_START = datetime(2021, 1, 1)
 
 
-def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
+def rolling_origin_backtest(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Refits at each quarter of 2022 on all earlier training features and scores that quarter."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     labels = _labels(run.dictionary)
     params = default_params(run)
     ends = list(BACKTEST_ORIGINS[1:]) + [BACKTEST_END]
@@ -446,9 +446,9 @@ def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
     return out.select("origin", "n_fit", F.col("n_score").cast("bigint"), "mae", "rmse", "persistence_mae")
 
 
-def train_all_station_forecaster(spark: SparkSession, root: str) -> DataFrame:
+def train_all_station_forecaster(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """One forecaster over every training station; scores test rows of those stations."""
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     labels = _labels(run.all_station_dictionary)
     model, _ = fc.stored_forecaster(
         spark, root, "all-stations", default_params(run), run.cfg, lambda: (run.all_station_features, labels)
@@ -458,13 +458,13 @@ def train_all_station_forecaster(spark: SparkSession, root: str) -> DataFrame:
     return fc.predict(model, test).select(*PREDICTION_COLUMNS)
 
 
-def train_evaluate_forecaster(spark: SparkSession, root: str) -> DataFrame:
+def train_evaluate_forecaster(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """The whole job: select, build features, train, evaluate against persistence, save, tune, validate.
 
     Writes the model (with its dictionary) and the test predictions, and returns
     a summary with one row per reported figure: (step, metric, value).
     """
-    run = ForecastRun(spark, root)
+    run = ForecastRun(spark, root, cfg)
     model, model_path = main_forecaster(run)
     scored = test_predictions(run, model)
     pred_path = export_predictions(scored, fresh_dir(spark, "predictions"))
