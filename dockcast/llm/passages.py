@@ -6,7 +6,7 @@ if their sets of word shingles have a Jaccard similarity of at least ``similarit
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,8 +15,10 @@ import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from dockcast.llm.common import documents, group_starts, in_small_batches, materialize, text_chunks
+from dockcast.llm.common import BATCH_BYTES, documents, group_starts, in_small_batches, materialize, text_chunks
 
 WIDTH = 5  # words in a shingle
 BANDS = 3  # joint signatures, of two hash functions each
@@ -84,6 +86,8 @@ def joint_windows(hashes: np.ndarray, doc: np.ndarray, span: int) -> tuple[np.nd
 def _signatures(docs: DataFrame, span: int) -> DataFrame:
     """(key, sig, doc_id, at, of_id, of_at): joint windows, with repeats inside a batch already linked.
 
+    Rows that are not linked yet have their signature in ``key`` alone.
+
     Per batch of documents, a signature goes on with its smallest document only; the
     others are linked to that one here (``of_id`` set, key spread), so a passage that a
     third of all documents share sends one document per batch to the signature's task.
@@ -112,7 +116,7 @@ def _signatures(docs: DataFrame, span: int) -> DataFrame:
             show = np.r_[True, (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1]) | (at[1:] // span != at[:-1] // span)]
             spread = np.where(lead, keys, _mixed(keys + doc.view(np.uint64), 7)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(spread[show]), pa.array(keys.view(np.int64)[show]), pa.array(doc[show]), pa.array(at[show])]
+                [pa.array(spread[show]), pa.array(keys.view(np.int64)[show], mask=lead[show]), pa.array(doc[show]), pa.array(at[show])]
                 + [pa.array(x[head][show], mask=lead[show]) for x in (doc, at)],
                 names=["key", "sig", "doc_id", "at", "of_id", "of_at"],
             )
@@ -132,7 +136,7 @@ def _links(signatures: DataFrame) -> DataFrame:
             if linked.num_rows:
                 yield linked
             open_rows = batch.filter(batch.column("of_id").is_null())
-            key, doc, at = (open_rows.column(k).to_numpy() for k in names[:3])
+            key, doc, at = (open_rows.column(k).to_numpy() for k in ("key", "doc_id", "at"))
             if not len(key):
                 continue
             if last is not None:
@@ -233,47 +237,71 @@ def shared_spans(sa: np.ndarray, sb: np.ndarray, min_words: int, similarity: flo
 FOUND = ["doc_id", "first_word", "n_words", "match_doc_id", "match_first_word", "similarity"]
 FOUND_SQL = ", ".join(f"{n} bigint" for n in FOUND[:-1]) + ", similarity double"
 SOURCES, TARGETS = 500, 5000  # places of one signature that a block compares
+PRINT = np.dtype("<u4")  # how shingles travel: the upper half of their hashes
+
+
+def _stretches(docs: DataFrame, wanted: DataFrame, schema: str, reach: int) -> DataFrame:
+    """The places of ``wanted`` (id, places) with the shingles around them, as ``schema``.
+
+    A place is a struct that holds ``lo`` and ``hi``. Each text is read once for all of
+    its places, and only hashes of shingles travel on, from ``reach`` before lo to
+    ``reach`` after hi.
+    """
+    fields = StructType.fromDDL(schema)
+    kinds = to_arrow_schema(fields)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in text_chunks(batch, "text"):
+                rows, used = [], 0
+                for places, text in zip(part.column("places"), texts):
+                    prints = (shingles(text.lower().split()) >> np.uint64(32)).astype(PRINT)
+                    for place in places:
+                        row = place.as_py()
+                        row["lo"] = max(row["lo"] - reach, 0)
+                        row["prints"] = prints[row["lo"] : row["hi"] + reach].tobytes()
+                        rows.append(row)
+                        used += len(row["prints"]) + 100
+                        if used > BATCH_BYTES:
+                            yield pa.RecordBatch.from_pylist(rows, kinds)
+                            rows, used = [], 0
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows, kinds)
+
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").select("text", "places")
+    return texts.mapInArrow(cut, schema)
 
 
 def _against_first(docs: DataFrame, links: DataFrame, min_words: int, similarity: float) -> DataFrame:
-    """Near-duplicate passages of the linked documents."""
+    """Near-duplicate passages of the linked documents; each pair of documents is compared once."""
     near = links.groupBy("doc_id", "of_id").agg(
         F.min("at").alias("lo"), F.max("at").alias("hi"), F.min("of_at").alias("of_lo"), F.max("of_at").alias("of_hi")
     )
     pairs = materialize(near, "passages")
     # The words around the shared windows, from either side; a passage may reach beyond them.
     sides = [("doc_id", "lo", "hi", 0), ("of_id", "of_lo", "of_hi", 1)]
-    wanted = [
-        pairs.select(F.col(k).alias("id"), F.col("doc_id").alias("a"), F.col("of_id").alias("b"), F.col(lo).alias("lo"), F.col(hi).alias("hi"), F.lit(side).alias("side"))
+    ranges = [
+        pairs.select(F.col(k).alias("id"), F.struct(F.col("doc_id").alias("a"), F.col("of_id").alias("b"), F.lit(side).alias("side"), F.col(lo).alias("lo"), F.col(hi).alias("hi")).alias("place"))
         for k, lo, hi, side in sides
     ]
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted[0].union(wanted[1]), "id")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, each in text_chunks(batch, "text"):
-                lo = np.maximum(part.column("lo").to_numpy() - 3 * min_words, 0)
-                hi = part.column("hi").to_numpy() + 3 * min_words
-                words = [b" ".join(t.lower().split()[i:j]) for t, i, j in zip(each, lo, hi)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("a"), part.column("b"), part.column("side"), pa.array(lo), pa.array(words, pa.binary())],
-                    names=["a", "b", "side", "lo", "words"],
-                )
+    # A document that very many are linked to has one list for each part of the pairs.
+    wanted = ranges[0].union(ranges[1]).withColumn("part", F.spark_partition_id()).groupBy("id", "part").agg(F.collect_list("place").alias("places"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ours = None
         for batch in batches:
             rows = []
-            for a, b, side, lo, words in zip(*(batch.column(k).to_pylist() for k in range(5))):
+            for a, b, side, lo, _, prints in zip(*(batch.column(k).to_pylist() for k in range(6))):
+                prints = np.frombuffer(prints, PRINT).astype(np.uint64)
                 if side == 0:
-                    ours = a, b, lo, shingles(words.split())
+                    ours = a, b, lo, prints
                 elif ours and ours[:2] == (a, b):
-                    for first, n, at, score in shared_spans(ours[3], shingles(words.split()), min_words, similarity):
+                    for first, n, at, score in shared_spans(ours[3], prints, min_words, similarity):
                         rows.append((a, ours[2] + first, n, b, lo + at, score))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=FOUND)
 
-    cuts = texts.mapInArrow(cut, "a bigint, b bigint, side int, lo bigint, words binary")
+    cuts = _stretches(docs, wanted.drop("part"), "a bigint, b bigint, side int, lo bigint, hi bigint, prints binary", 3 * min_words)
     together = cuts.repartition("a", "b").sortWithinPartitions("a", "b", "side")
     return together.mapInArrow(compare, FOUND_SQL)
 
@@ -282,44 +310,31 @@ def _against_others(docs: DataFrame, links: DataFrame, found: DataFrame, min_wor
     """Near-duplicates of the linked places that ``found`` does not cover, among all
     documents with their signature.
 
-    Places with the same words around them are compared with once. A signature's places
-    are dealt into blocks, so a common one is shared by many tasks; in a block, a place
-    is compared with earlier documents until one matches.
+    A place whose passage equals the one it is linked to is represented by that one. A
+    signature's places are dealt into blocks, so a common one is shared by many tasks; in
+    a block, a place is compared with earlier documents, the most alike first, until one
+    matches.
     """
-    known = found.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("known"))
-    covered = F.exists("known", lambda s: (F.col("at") >= s["first_word"]) & (F.col("at") < s["first_word"] + s["n_words"]))
-    # With a single linked document, there is no other one to compare with.
-    crowded = links.groupBy("sig").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("sig")
-    left = links.join(known, "doc_id", "left").where(~F.coalesce(covered, F.lit(False))).join(crowded, "sig", "left_semi")
-    left = materialize(left.select("sig", F.col("doc_id").alias("id"), "at", F.lit(1).alias("source")).distinct(), "passages")
-    others = [links.select("sig", F.col(k).alias("id"), F.col(at).alias("at"), F.lit(0).alias("source")) for k, at in (("doc_id", "at"), ("of_id", "of_at"))]
-    members = others[0].union(others[1]).join(left.select("sig").distinct(), "sig", "left_semi").union(left)
-    members = members.groupBy("sig", "id", "at").agg(F.max("source").alias("source"))
-    wanted = members.groupBy("id").agg(F.collect_list(F.struct("sig", "at", "source")).alias("places"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least = {}  # the smallest document so far with a signature and the words around it
-        for batch in batches:
-            for part, each in text_chunks(batch, "text"):
-                for doc, text, places in zip(part.column("id").to_pylist(), each, part.column("places").to_pylist()):
-                    words, rows = text.lower().split(), []
-                    for p in places:
-                        at = p["at"]
-                        lo = max(at - 3 * min_words, 0)
-                        around = xxhash.xxh3_64_intdigest(b" ".join(words[max(at - min_words, 0) : at + min_words])) - 2**63
-                        if p["source"] or doc < least.get((p["sig"], around), doc + 1):
-                            rows.append((p["sig"], doc, at, p["source"], lo, b" ".join(words[lo : at + 3 * min_words])))
-                        least[p["sig"], around] = min(doc, least.get((p["sig"], around), doc))
-                    for i in range(0, len(rows), 1000):
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i : i + 1000]), kinds)], names=names)
-
-    names = ["sig", "id", "at", "source", "lo", "words"]
-    kinds = [pa.int64()] * 3 + [pa.int32(), pa.int64(), pa.binary()]
-    cuts = materialize(texts.mapInArrow(cut, "sig bigint, id bigint, at bigint, source int, lo bigint, words binary"), "passages")
-    # Few signatures need several blocks: at most one for every SOURCES places.
-    sizes = cuts.groupBy("sig").agg(
-        F.ceil(F.sum("source") / SOURCES).cast("int").alias("rows"), F.ceil(F.count("*") / TARGETS).cast("int").alias("columns")
+    known = found.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words", "match_doc_id", "similarity")).alias("known"))
+
+    def covered(which: Callable[[Column], Column]) -> Column:
+        inside = F.exists("known", lambda s: (F.col("at") >= s["first_word"]) & (F.col("at") < s["first_word"] + s["n_words"]) & which(s))
+        return F.coalesce(inside, F.lit(False))
+
+    same = covered(lambda s: (s["similarity"] == 1) & (s["match_doc_id"] == F.col("of_id")))
+    state = links.join(known, "doc_id", "left").select("sig", "doc_id", "at", "of_id", "of_at", (~covered(lambda s: F.lit(True))).cast("int").alias("source"), same.alias("same"))
+    state = state.where("not same")
+    places = state.select("sig", F.col("doc_id").alias("id"), "at", "source").union(state.select("sig", "of_id", "of_at", F.lit(0)))
+    places = places.groupBy("sig", "id", "at").agg(F.max("source").alias("source"))
+    # Per signature: how many places look for a match, and in how many documents. With one
+    # other document, which did not match, there is nothing left to compare.
+    sizes = places.groupBy("sig").agg(F.sum("source").alias("sources"), F.count("*").alias("targets"), F.min("id").alias("a"), F.max("id").alias("b"), F.max(F.when(F.col("source") == 0, F.col("id"))).alias("c"))
+    sizes = sizes.where("sources > 0 and a < b and (sources > 1 or c > a)")
+    sizes = sizes.select("sig", F.ceil(F.col("sources") / SOURCES).cast("int").alias("rows"), F.ceil(F.col("targets") / TARGETS).cast("int").alias("columns"))
+    members = places.join(sizes, "sig").select("id", F.struct("sig", "id", "at", "source", "rows", "columns", F.col("at").alias("lo"), F.col("at").alias("hi")).alias("place"))
+    wanted = members.groupBy("id").agg(F.collect_list("place").alias("places"))
+    cuts = _stretches(
+        docs, wanted, "sig bigint, id bigint, at bigint, source int, `rows` int, columns int, lo bigint, hi bigint, prints binary", 2 * min_words
     )
     row, column = (F.pmod(F.xxhash64("id", "at"), F.col(k)).cast("int") for k in ("rows", "columns"))
 
@@ -330,20 +345,19 @@ def _against_others(docs: DataFrame, links: DataFrame, found: DataFrame, min_wor
     as_target = F.transform(F.sequence(zero, F.col("rows") - 1), lambda r: cell(r, column, no, yes))
     as_source = F.transform(F.sequence(zero, F.col("columns") - 1), lambda c: cell(row, c, yes, no))
     spread = F.when(is_source, F.concat(as_target, as_source)).otherwise(as_target)
-    cells = F.when(F.col("rows").isNull(), F.array(cell(zero, zero, is_source, yes))).otherwise(spread)
-    large = F.broadcast(sizes.where("rows > 1 or columns > 1"))
-    dealt = cuts.join(large, "sig", "left").select("sig", "id", "at", "lo", "words", F.explode(cells).alias("cell"))
-    dealt = dealt.select("sig", "cell.row", "cell.column", "cell.source", "cell.target", "id", "at", "lo", "words")
+    cells = F.when((F.col("rows") == 1) & (F.col("columns") == 1), F.array(cell(zero, zero, is_source, yes))).otherwise(spread)
+    dealt = cuts.select("sig", "id", "at", "lo", "prints", F.explode(cells).alias("cell"))
+    dealt = dealt.select("sig", "cell.row", "cell.column", "cell.source", "cell.target", "id", "at", "lo", "prints")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, members = None, []
         for batch in batches:
             out = []
-            for *key, source, target, doc, at, lo, words in zip(*(c.to_pylist() for c in batch.columns)):
+            for *key, source, target, doc, at, lo, prints in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != block:
                     out += _matches(members, min_words, similarity)
                     block, members = key, []
-                members.append((source, target, doc, at, lo, shingles(words.split())))
+                members.append((source, target, doc, at, lo, np.frombuffer(prints, PRINT).astype(np.uint64)))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=FOUND)
         out = _matches(members, min_words, similarity)
@@ -357,30 +371,39 @@ def _against_others(docs: DataFrame, links: DataFrame, found: DataFrame, min_wor
 def _matches(members: list[tuple], min_words: int, similarity: float) -> list[tuple]:
     """Passages of a block's sources, each compared with earlier targets until one matches.
 
-    Only targets with enough shingles in common for a passage are looked at closely.
+    Only targets that hold enough shingles of some window of a passage's least length are
+    looked at closely, those that hold most of one first.
     """
+    span = min_words - WIDTH + 1
     if len(members) < 2:
         return []
     out = []
     every = np.concatenate([m[5] for m in members])
     order = np.argsort(every, kind="stable")
     every, owner = every[order], np.repeat(np.arange(len(members)), [len(m[5]) for m in members])[order]
+    docs, targets = np.array([m[2] for m in members]), np.array([m[1] for m in members])
     for source, _, doc, at, lo, ours in members:
-        if not source:
+        if not source or len(ours) < span:
             continue
-        own = np.unique(ours)
-        # A passage has this many different shingles at least, however its repeats lie.
-        least = max(min_words - WIDTH + 1 - (len(ours) - len(own)), 1)
-        first, last = (np.searchsorted(every, own, side) for side in ("left", "right"))
+        # Shingles that occur twice may make up for some that are not shared.
+        least = max(similarity * span - 2 - (len(ours) - len(np.unique(ours))), 1)
+        first, last = (np.searchsorted(every, ours, side) for side in ("left", "right"))
         sizes = last - first
         holders = owner[np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-        held = np.bincount(holders, minlength=len(members))
-        for k in np.flatnonzero(held >= similarity * least):
-            _, target, of, _, of_lo, theirs = members[k]
-            if of >= doc:
+        near = (np.bincount(holders, minlength=len(members)) >= least) & targets & (docs < doc)
+        if not near.any():
+            continue
+        number = np.cumsum(near) - 1
+        shown = near[holders]
+        held = np.zeros((int(near.sum()), len(ours) + 1), np.int32)
+        held[number[holders[shown]], np.repeat(np.arange(len(ours)), sizes)[shown] + 1] = 1
+        held = held.cumsum(axis=1)
+        most = (held[:, span:] - held[:, :-span]).max(axis=1)
+        near = np.flatnonzero(near)
+        for k in np.argsort(-most, kind="stable"):
+            if most[k] < least:
                 break
-            if not target:
-                continue
+            _, _, of, _, of_lo, theirs = members[near[k]]
             spans = shared_spans(ours, theirs, min_words, similarity)
             out += [(doc, lo + start, n, of, of_lo + place, score) for start, n, place, score in spans]
             if any(lo + start <= at < lo + start + n for start, n, _, _ in spans):
