@@ -237,6 +237,7 @@ def shared_spans(sa: np.ndarray, sb: np.ndarray, min_words: int, similarity: flo
 FOUND = ["doc_id", "first_word", "n_words", "match_doc_id", "match_first_word", "similarity"]
 FOUND_SQL = ", ".join(f"{n} bigint" for n in FOUND[:-1]) + ", similarity double"
 SOURCES, TARGETS = 500, 5000  # places of one signature that a block compares
+SLACK = 0.04  # a passage's best window may hold that much less than the passage
 PRINT = np.dtype("<u4")  # how shingles travel: the upper half of their hashes
 
 
@@ -371,8 +372,8 @@ def _against_others(docs: DataFrame, links: DataFrame, found: DataFrame, min_wor
 def _matches(members: list[tuple], min_words: int, similarity: float) -> list[tuple]:
     """Passages of a block's sources, each compared with earlier targets until one matches.
 
-    Only targets that hold enough shingles of some window of a passage's least length are
-    looked at closely, those that hold most of one first.
+    Only targets that hold enough shingles of a window around the place, of a passage's
+    least length, are looked at closely, those that hold most of one first.
     """
     span = min_words - WIDTH + 1
     if len(members) < 2:
@@ -385,9 +386,16 @@ def _matches(members: list[tuple], min_words: int, similarity: float) -> list[tu
     for source, _, doc, at, lo, ours in members:
         if not source or len(ours) < span:
             continue
-        # Shingles that occur twice may make up for some that are not shared.
-        least = max(similarity * span - 2 - (len(ours) - len(np.unique(ours))), 1)
-        first, last = (np.searchsorted(every, ours, side) for side in ("left", "right"))
+        # Each different shingle counts once, where it occurs first.
+        new = np.zeros(len(ours), bool)
+        new[np.unique(ours, return_index=True)[1]] = True
+        at_new = np.flatnonzero(new)
+        before = np.r_[0, np.cumsum(new)]
+        # The windows that cover the place: one of them is what the signature stands for.
+        begin = np.arange(min(max(at - lo - span + 1, 0), len(ours) - span), min(at - lo, len(ours) - span) + 1)
+        different = np.maximum(before[begin + span] - before[begin], 1)
+        least = (similarity - SLACK) * different.min()
+        first, last = (np.searchsorted(every, ours[new], side) for side in ("left", "right"))
         sizes = last - first
         holders = owner[np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
         near = (np.bincount(holders, minlength=len(members)) >= least) & targets & (docs < doc)
@@ -396,12 +404,14 @@ def _matches(members: list[tuple], min_words: int, similarity: float) -> list[tu
         number = np.cumsum(near) - 1
         shown = near[holders]
         held = np.zeros((int(near.sum()), len(ours) + 1), np.int32)
-        held[number[holders[shown]], np.repeat(np.arange(len(ours)), sizes)[shown] + 1] = 1
+        held[number[holders[shown]], np.repeat(at_new, sizes)[shown] + 1] = 1
         held = held.cumsum(axis=1)
-        most = (held[:, span:] - held[:, :-span]).max(axis=1)
+        held = held[:, begin + span] - held[:, begin]
+        # Any change within a passage also gives the other side new shingles.
+        most = (held / (different + np.where(held < different, WIDTH - 1, 0))).max(axis=1)
         near = np.flatnonzero(near)
         for k in np.argsort(-most, kind="stable"):
-            if most[k] < least:
+            if most[k] < similarity - SLACK:
                 break
             _, _, of, _, of_lo, theirs = members[near[k]]
             spans = shared_spans(ours, theirs, min_words, similarity)
