@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import difflib
 import re
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -13,94 +13,94 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.common import documents, map_texts
 
-#: Usual wordings of licence notices, by SPDX identifier (or plain name).
+GNU = "the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+#: Usual wordings by SPDX identifier (or plain name): short notices, standard headers, and
+#: the sentence that tells a licence's full text from others.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0.",
-    "all rights reserved": "All rights reserved.",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "MIT": [
+        "Released under the MIT License.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    ],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "BSD-3-Clause": [
+        "Released under the BSD 3-Clause License.",
+        "nor the names of its contributors may be used to endorse or promote products derived from this software",
+    ],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "MPL-2.0": ["subject to the terms of the Mozilla Public License, version 2.0."],
+    "GPL-2.0": ["Licensed under the GNU General Public License, version 2.", GNU.format("", 2)],
+    "GPL-3.0": ["Licensed under the GNU General Public License, version 3.", GNU.format("", 3)],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3.", GNU.format("Lesser ", 3)],
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3.", GNU.format("Affero ", 3)],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "Creative Commons Attribution-ShareAlike 4.0"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0"],
+    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0."],
+    "all rights reserved": ["All rights reserved."],
 }
+WORDINGS = [(k, w) for k, all_of_it in NOTICES.items() for w in [*all_of_it, f"SPDX-License-Identifier: {k}"]]
 #: Words that say the same in a notice, or nothing.
-LIKE = {"licence": "license", "licenced": "licensed", "released": "licensed", "distributed": "licensed", "v2": "2", "v3": "3"}
-FILLER = {"a", "an", "the", "this", "work", "file", "document", "text", "is", "it", "under", "terms", "of", "version", "v", "with", "and", "by"}
-CUE = re.compile(rb"licen[sc]e|rights reserved|public domain|\bcc0\b", re.I)
-MAX_BLOCK = 400
+LIKE = {b"licence": b"license", b"licenced": b"licensed", b"released": b"licensed", b"distributed": b"licensed", b"v2": b"2", b"v3": b"3"}
+FILLER = set(b"a an the this work file document text is it under terms of version v with and by 0".split())
+#: Every wording holds one of these.
+CUE = re.compile(rb"licen[sc]e|rights reserved|public domain|creative commons|hereby granted|binary forms|endorse or promote", re.I)
+REACH = 2 * max(len(w) for _, w in WORDINGS)  # bytes around a cue; wrapped and indented lines take more than the wording
 
 
 def blocks(text: bytes) -> list[tuple[int, bytes]]:
-    """(first byte, block) of the sentences and lines that hold a licence cue.
-
-    A block ends at a line end, or after a full stop and a space. A longer one is cut
-    to the words around its cue.
-    """
-    out, done = [], -1
+    """(first byte, block) of the stretches around licence cues; those that meet are one block."""
+    out = []
     for cue in CUE.finditer(text):
-        if cue.start() < done:
-            continue
-        line = text.rfind(b"\n", 0, cue.start()) + 1
-        stop = text.rfind(b". ", line, cue.start())
-        start = max(line, stop + 2 if stop >= 0 else line, cue.start() - MAX_BLOCK // 2, done)
-        ends = [x for x in (text.find(b"\n", cue.end()), text.find(b". ", cue.end()) + 1 or -1) if x >= 0]
-        done = min([*ends, len(text), cue.end() + MAX_BLOCK // 2])
-        out.append((start, text[start:done]))
-    return out
-
-
-@cache
-def _compressors() -> dict[str, tuple[zstandard.ZstdCompressor, bytes]]:
-    plain = {"": b""} | {k: v.lower().encode() for k, v in NOTICES.items()}
-    raw = zstandard.DICT_TYPE_RAWCONTENT
-    return {
-        k: (zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(b" " * 8 + v, dict_type=raw)), v) for k, v in plain.items()
-    }
+        start, end = max(cue.start() - REACH, 0), min(cue.end() + REACH, len(text))
+        if out and start <= out[-1][1]:
+            out[-1][1] = end
+        else:
+            out.append([start, end])
+    return [(start, text[start:end]) for start, end in out]
 
 
-def ranked(block: bytes) -> list[tuple[float, str]]:
-    """(part of the compressed size saved, notice) for each notice as dictionary, best first."""
-    size = {k: len(c.compress(block.lower())) for k, (c, _) in _compressors().items()}
-    alone = size.pop("")
-    return sorted(((1 - n / alone, k) for k, n in size.items()), key=lambda x: (-x[0], x[1]))
+def wording(text: bytes) -> list[tuple[bytes, int, int]]:
+    """A notice's telling words in order, each with its first byte and end."""
+    words = [(LIKE.get(m[0].lower(), m[0].lower()), m.start(), m.end()) for m in re.finditer(rb"[A-Za-z]+\d?|\d+", text)]
+    return [w for w in words if w[0] not in FILLER]
 
 
-def wording(text: str) -> list[str]:
-    """A notice's telling words in order."""
-    words = re.findall(r"[a-z]+|\d+", text.lower())
-    words = [LIKE.get(w, w) for w in words]
-    return [w for w in words if w not in FILLER and w != "0"]
-
-
-def differences(block: str, notice: str) -> tuple[list[str], list[str]]:
-    """Telling words of the notice that the block lacks, and those it has in between."""
-    a, b = wording(notice), wording(block)
-    steps = difflib.SequenceMatcher(None, a, b, autojunk=False).get_opcodes()
-    inner = [s for k, s in enumerate(steps) if s[0] != "equal" and not (s[0] == "insert" and k in (0, len(steps) - 1))]
-    return [w for s in inner for w in a[s[1] : s[2]]], [w for s in inner for w in b[s[3] : s[4]]]
+@cache
+def _templates() -> list[tuple[str, zstandard.ZstdCompressor, bytes]]:
+    """(licence, compressor with the wording as dictionary, telling words between spaces)."""
+    out = []
+    for name, notice in WORDINGS:
+        content = zstandard.ZstdCompressionDict(b" " * 8 + notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        out.append((name, zstandard.ZstdCompressor(level=3, dict_data=content), b" " + b" ".join(w for w, _, _ in wording(notice.encode())) + b" "))
+    return out
 
 
-def notices(text: bytes, candidates: int = 4) -> list[dict]:
-    """The confirmed licence notices of a whole text.
+def notices(text: bytes) -> list[dict]:
+    """The licence notices of a whole text.
 
-    The notices that compress a block best are compared with its words; the first
-    without any missing or inserted telling word is the block's licence.
+    Wordings are ranked by how much smaller a block gets with each as dictionary. All are
+    then compared with the block, best first: a notice has all telling words of a wording
+    in order and none in between. Where notices overlap, the better ranked one counts.
     """
     out = []
     for start, block in blocks(text):
-        words = block.decode("utf-8", "replace")
-        for saved, name in ranked(block)[:candidates]:
-            missing, extra = differences(words, NOTICES[name])
-            if not missing and not extra:
-                out.append({"license": name, "start_byte": start, "n_bytes": len(block), "saved": saved, "wording": words})
-                break
-    return out
+        lower, words, taken = block.lower(), wording(block), bytearray(len(block))
+        joined = b" " + b" ".join(w for w, _, _ in words) + b" "
+        number = {at: k for k, at in enumerate(accumulate((len(w) + 1 for w, _, _ in words), initial=0))}
+        alone = len(zstandard.ZstdCompressor(level=3).compress(lower))
+        ranked = sorted(((1 - len(c.compress(lower)) / alone, name, telling) for name, c, telling in _templates()), key=lambda x: (-x[0], x[1:]))
+        for saved, name, telling in ranked:
+            at = joined.find(telling)
+            while at >= 0:
+                first = number[at]
+                begin, end = words[first][1], words[first + telling.count(b" ") - 2][2]
+                if taken.find(1, begin, end) < 0:
+                    taken[begin:end] = b"\1" * (end - begin)
+                    found = block[begin:end].decode()
+                    out.append({"license": name, "start_byte": start + begin, "n_bytes": end - begin, "saved": saved, "wording": found})
+                at = joined.find(telling, at + 1)
+    return sorted(out, key=lambda x: x["start_byte"])
 
 
 def scan(docs: DataFrame) -> DataFrame:

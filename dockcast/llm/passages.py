@@ -326,7 +326,7 @@ def _against_others(docs: DataFrame, links: DataFrame, found: DataFrame, min_wor
     state = links.join(known, "doc_id", "left").select("sig", "doc_id", "at", "of_id", "of_at", (~covered(lambda s: F.lit(True))).cast("int").alias("source"), same.alias("same"))
     state = state.where("not same")
     places = state.select("sig", F.col("doc_id").alias("id"), "at", "source").union(state.select("sig", "of_id", "of_at", F.lit(0)))
-    places = places.groupBy("sig", "id", "at").agg(F.max("source").alias("source"))
+    places = materialize(places.groupBy("sig", "id", "at").agg(F.max("source").alias("source")), "passages")
     # Per signature: how many places look for a match, and in how many documents. With one
     # other document, which did not match, there is nothing left to compare.
     sizes = places.groupBy("sig").agg(F.sum("source").alias("sources"), F.count("*").alias("targets"), F.min("id").alias("a"), F.max("id").alias("b"), F.max(F.when(F.col("source") == 0, F.col("id"))).alias("c"))
@@ -427,8 +427,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
 
     A passage that has earlier near-duplicates is linked to at least one, not to all. A-Z
     are lowered. Rows without doc_id are left alone; rows with equal doc_id are one document.
-    Candidates share both minima of a band; each is checked on the words themselves, first
+    Candidates share both minima of a band; each is checked on the shingles around it, first
     against one document with its signature and, where that fails, against the others.
+    Null and empty texts, and texts of fewer than ``min_words`` words, have no passages.
     """
     links = materialize(_links(_signatures(docs, min_words - WIDTH + 1)), "passages")
     found = materialize(_against_first(docs, links, min_words, similarity), "passages")

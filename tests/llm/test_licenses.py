@@ -24,3 +24,28 @@ def test_notices(spark, odd, no_documents):
     for r in found:
         assert texts[r["doc_id"]].encode()[r["start_byte"] :][: r["n_bytes"]].decode() == r["wording"]
     assert licenses.scan(odd).count() == licenses.scan(no_documents).count() == 0
+
+
+def test_full_texts_headers_and_tags():
+    texts = {
+        b"Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\")": ["MIT"],
+        b"# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or": ["GPL-3.0"],
+        b"Licensed under the Apache License,\n   Version 2.0 (the \"License\");": ["Apache-2.0"],
+        b"// SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"],
+        b"Licensed under CC BY 4.0, code released under the MIT License.": ["CC-BY-4.0", "MIT"],
+        b"Her licence was granted by the Apache tribe. " * 50: [],
+    }
+    for text, names in texts.items():
+        found = licenses.notices(text)
+        assert [x["license"] for x in found] == names
+        assert all(text[x["start_byte"] :][: x["n_bytes"]].decode() == x["wording"] for x in found)
+
+
+def test_every_wording_is_found_in_any_place():
+    for name, notice in licenses.WORDINGS:
+        text = f"{rows.prose(5, 400)}\n{notice.upper()}\n{rows.prose(6, 400)}"
+        assert [x["license"] for x in licenses.notices(text.encode())] == [name]
+
+
+def test_very_many_notices_in_one_text():
+    assert len(licenses.notices(b"All rights reserved. " * 50_000)) == 50_000

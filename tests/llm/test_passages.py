@@ -71,3 +71,19 @@ def test_blocks_do_not_change_what_is_found(spark, monkeypatch):
     monkeypatch.setattr(passages, "SOURCES", 3)
     monkeypatch.setattr(passages, "TARGETS", 4)
     assert {r["doc_id"] for r in passages.repeated_passages(docs).collect()} >= set(range(13, 25))
+
+
+def test_short_passages_with_a_changed_word_are_found(spark):
+    """Every passage has 50 to 60 words, one of them changed; all pairs compared directly are the measure."""
+    texts = []
+    for n in range(150):
+        shared = rows.prose(2000 + n, 50 + n % 11).split()
+        changed = [*shared]
+        changed[n % len(shared)] = "other"
+        texts += [" ".join([*rows.prose(3000 + 2 * n + k, 70).split(), *words, *rows.prose(4000 + 2 * n + k, 70).split()]) for k, words in enumerate((shared, changed))]
+    prints = [passages.shingles(t.encode().split()) for t in texts]
+    near = {(i + 1, j + 1) for i in range(len(texts)) for j in range(i) if passages.shared_spans(prints[i], prints[j], 50, 0.8)}
+    found = {(r["doc_id"], r["match_doc_id"]) for r in passages.repeated_passages(rows.documents(spark, texts)).collect()}
+    assert len(near) > 100
+    assert found <= near
+    assert len(found) >= 0.9 * len(near)
