@@ -1,44 +1,38 @@
 """The bike-count forecaster: one gradient-boosted regression tree model for all stations.
 
-The model is an MLlib ``PipelineModel`` whose first stage is the station
-dictionary (a fitted ``StringIndexerModel``), so a saved model always carries
-the dictionary it was trained with. The remaining stages lay out the nine
-inputs in their fixed order and apply the boosted trees:
+A model holds the station dictionary it was trained with and its trees, and is saved
+with both. The trees see nine inputs in their fixed order:
 
     hour, dayofweek, month, weekend (1/0), num_docks_available (-1 when null),
     station_encoded, lag_1, lag_2, lag_3
 
 The label is the bike count six snapshots ahead; the loss is squared error.
-Training is distributed by MLlib (one pass over the data per tree level), so it
-runs on any number of executors.
-
-Learning rate: MLlib fits each tree to the negative gradient of its squared
-error, 2 * (label - prediction), so a step of ``learning_rate / 2`` moves the
-prediction by ``learning_rate`` times the residual, as the learning rate of a
-Newton-step booster does.
+Training is distributed (``dockcast.model.boosting``), so it runs on any number of executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import StringIndexerModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockcast.config import FEATURE_COLUMNS, ForecastConfig
+from dockcast.model.boosting import Tree, fit_trees, forecast
 from dockcast.operators.features import dictionary_frame
 from dockcast.operators.selection import require_rows
 from dockcast.session import input_key, path_exists, store_dir, write_marker
 
 CODE_COL = "_station_code"
-VECTOR_COL = "_features"
 PREDICTION = "prediction"
 # Part of every stored model's key: raise it when ingest rules, features or the fit change.
-PIPELINE_VERSION = 1
+PIPELINE_VERSION = 2
 
 
 @dataclass(frozen=True)
@@ -47,69 +41,43 @@ class TreeParams:
     learning_rate: float = 0.1
     max_depth: int = 10
     seed: int = 42
-    # Keep each row's tree node in a cached column instead of sending the trees to the
-    # executors at every level. Pays off for deep trees over very many rows.
-    cache_node_ids: bool = False
 
     def key(self) -> str:
         return f"t{self.n_estimators}_r{self.learning_rate}_d{self.max_depth}_s{self.seed}"
 
 
-def _input_sql() -> str:
-    cols = []
-    for c in FEATURE_COLUMNS:
-        if c == "station_encoded":
-            cols.append(f"CAST({CODE_COL} AS DOUBLE) AS _x_{c}")
-        elif c == "weekend":
-            cols.append(f"CAST(CAST({c} AS INT) AS DOUBLE) AS _x_{c}")
-        elif c == "num_docks_available":
-            cols.append(f"COALESCE(CAST({c} AS DOUBLE), -1.0) AS _x_{c}")
-        else:
-            cols.append(f"CAST({c} AS DOUBLE) AS _x_{c}")
-    return "SELECT *, " + ", ".join(cols) + " FROM __THIS__"
-
-
-def forecaster_pipeline(labels: list[str], params: TreeParams) -> Pipeline:
-    """An unfitted pipeline: dictionary, input layout, assembler and boosted trees."""
-    indexer = StringIndexerModel.from_labels(
-        labels, inputCol="station_id", outputCol=CODE_COL, handleInvalid="error"
-    )
-    layout = SQLTransformer(statement=_input_sql())
-    assembler = VectorAssembler(
-        inputCols=[f"_x_{c}" for c in FEATURE_COLUMNS], outputCol=VECTOR_COL, handleInvalid="error"
-    )
-    gbt = GBTRegressor(
-        featuresCol=VECTOR_COL,
-        labelCol="target",
-        predictionCol=PREDICTION,
-        lossType="squared",
-        maxIter=params.n_estimators,
-        stepSize=params.learning_rate / 2.0,
-        maxDepth=params.max_depth,
-        seed=params.seed,
-        maxBins=255,
-        minInstancesPerNode=20,
-        subsamplingRate=1.0,
-        featureSubsetStrategy="all",
-        cacheNodeIds=params.cache_node_ids,
-        checkpointInterval=10,
-    )
-    return Pipeline(stages=[indexer, layout, assembler, gbt])
-
-
-def fit_forecaster(features: DataFrame, labels: list[str], params: TreeParams) -> PipelineModel:
-    """Fits the forecaster on a feature table (label: ``target``).
-
-    Every level of every tree is one pass over the rows, so they are cached for the fit.
-    """
-    data = features.persist(StorageLevel.MEMORY_AND_DISK)
+@dataclass(frozen=True)
+class Forecaster:
+    """A trained model: the station ids it knows, in code order, and its trees."""
+
+    labels: list[str]
+    trees: list[Tree]
+
+
+def _inputs() -> dict[str, Column]:
+    """The nine inputs as doubles, in model order."""
+    cols = {c: F.col(c) for c in FEATURE_COLUMNS} | {"station_encoded": F.col(CODE_COL), "weekend": F.col("weekend").cast("int")}
+    cols["num_docks_available"] = F.coalesce(F.col("num_docks_available").cast("double"), F.lit(-1.0))
+    return {c: x.cast("double") for c, x in cols.items()}
+
+
+def _coded(rows: DataFrame, labels: list[str]) -> DataFrame:
+    """Adds the code of each row's station; an unknown station makes the job fail."""
+    return StringIndexerModel.from_labels(labels, inputCol="station_id", outputCol=CODE_COL, handleInvalid="error").transform(rows)
+
+
+def fit_forecaster(features: DataFrame, labels: list[str], params: TreeParams) -> Forecaster:
+    """Fits the forecaster on a feature table (label: ``target``)."""
+    inputs = [x.alias(c) for c, x in _inputs().items()]
+    data = _coded(features, labels).select(*inputs, "target").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return forecaster_pipeline(labels, params).fit(require_rows(data, "training features"))
+        require_rows(data, "training features")
+        return Forecaster(labels, fit_trees(data, FEATURE_COLUMNS, "target", params.n_estimators, params.learning_rate, params.max_depth))
     finally:
         data.unpersist()
 
 
-def predict(model: PipelineModel, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
+def predict(model: Forecaster, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
     """Adds the model's forecast as ``name``; helper columns are dropped.
 
     An existing ``prediction`` column (say, of another model) is kept as it is.
@@ -118,37 +86,52 @@ def predict(model: PipelineModel, rows: DataFrame, name: str = PREDICTION) -> Da
     clash = name != PREDICTION and PREDICTION in rows.columns
     if clash:
         rows = rows.withColumnRenamed(PREDICTION, held)
-    out = model.transform(rows)
-    helpers = [CODE_COL, VECTOR_COL] + [f"_x_{c}" for c in FEATURE_COLUMNS]
-    out = out.drop(*helpers)
-    if name != PREDICTION:
-        out = out.withColumnRenamed(PREDICTION, name)
+    trees = [(*t.arrays(), np.array(t.value)) for t in model.trees]
+
+    @F.pandas_udf("double")
+    def predicted(*inputs: pd.Series) -> pd.Series:
+        x = np.array([c.to_numpy("float64") for c in inputs])
+        if np.isnan(x).any():
+            raise ValueError("a model input is null or NaN")
+        return pd.Series(forecast(trees, x))
+
+    out = _coded(rows, model.labels).withColumn(name, predicted(*_inputs().values())).drop(CODE_COL)
     return out.withColumnRenamed(held, PREDICTION) if clash else out
 
 
-def model_labels(model: PipelineModel) -> list[str]:
+def model_labels(model: Forecaster) -> list[str]:
     """The station ids the model knows, in code order."""
-    return list(model.stages[0].labelsArray[0])
+    return list(model.labels)
 
 
-def model_dictionary(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """(station_id, station_encoded) read from the model's own dictionary stage."""
+def model_dictionary(spark: SparkSession, model: Forecaster) -> DataFrame:
+    """(station_id, station_encoded) of the model's own dictionary."""
     return dictionary_frame(spark, model_labels(model))
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+def save_model(model: Forecaster, path: str) -> str:
+    """Writes the dictionary and the trees (one row each, nodes as arrays) below ``path``."""
+    spark = SparkSession.active()
+    trees = pa.Table.from_pylist([{"tree": i} | asdict(t) for i, t in enumerate(model.trees)])
+    spark.createDataFrame(trees).coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
+    model_dictionary(spark, model).coalesce(1).write.mode("overwrite").parquet(f"{path}/stations")
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str) -> Forecaster:
+    spark = SparkSession.active()
+    stations = spark.read.parquet(f"{path}/stations").orderBy("station_encoded").collect()
+    trees = spark.read.parquet(f"{path}/trees").orderBy("tree").drop("tree").toArrow().to_pylist()
+    return Forecaster([r.station_id for r in stations], [Tree(**t) for t in trees])
 
 
-def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Importance of each of the nine inputs (MLlib's split-gain importances, summing to 1)."""
-    imp = model.stages[-1].featureImportances.toArray().tolist()
-    rows = [(c, i, float(imp[i])) for i, c in enumerate(FEATURE_COLUMNS)]
+def feature_importances(spark: SparkSession, model: Forecaster) -> DataFrame:
+    """Importance of each of the nine inputs: the gain of its splits in all trees, summing to 1."""
+    gains = np.zeros(len(FEATURE_COLUMNS))
+    for t in model.trees:
+        np.add.at(gains, t.feature, t.gain)
+    shares = gains / (gains.sum() or 1.0)
+    rows = [(c, i, float(shares[i])) for i, c in enumerate(FEATURE_COLUMNS)]
     return spark.createDataFrame(rows, "input_name string, input_index int, importance double")
 
 
@@ -159,7 +142,7 @@ def stored_forecaster(
     params: TreeParams,
     cfg: ForecastConfig,
     train: Callable[[], tuple[DataFrame, list[str]]],
-) -> tuple[PipelineModel, str]:
+) -> tuple[Forecaster, str]:
     """The model ``name`` for these inputs and settings, trained once and kept in the model store.
 
     ``train()`` returns the feature table and dictionary labels to fit on; it

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from dockcast.operators.history import latest_rows
 from dockcast.operators.selection import in_time_range, nth_station, require_rows, restrict_to_stations, series_order
 from dockcast.operators.series import add_offsets, day_bucket
 from dockcast.plans.run import ForecastRun, count_row
-from dockcast.session import fresh_dir, written
+from dockcast.session import each_at_once, fresh_dir, written
 
 PREDICTION_COLUMNS = ("station_id", "last_updated", "target", "prediction")
 
@@ -34,7 +34,7 @@ def default_params(run: ForecastRun) -> fc.TreeParams:
     return fc.TreeParams(c.n_estimators, c.learning_rate, c.max_depth, c.seed)
 
 
-def main_forecaster(run: ForecastRun, params: fc.TreeParams | None = None) -> tuple[PipelineModel, str]:
+def main_forecaster(run: ForecastRun, params: fc.TreeParams | None = None) -> tuple[fc.Forecaster, str]:
     """The forecaster trained on all training features (default or given parameters)."""
     params = params or default_params(run)
     return fc.stored_forecaster(
@@ -47,7 +47,7 @@ def main_forecaster(run: ForecastRun, params: fc.TreeParams | None = None) -> tu
     )
 
 
-def test_predictions(run: ForecastRun, model: PipelineModel) -> DataFrame:
+def test_predictions(run: ForecastRun, model: fc.Forecaster) -> DataFrame:
     return fc.predict(model, run.test_table)
 
 
@@ -129,7 +129,7 @@ def list_model_stations(spark: SparkSession, root: str, cfg: ForecastConfig = DE
     return fc.model_dictionary(spark, fc.load_model(path))
 
 
-def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
+def score_requests(model: fc.Forecaster, requests: DataFrame) -> DataFrame:
     """Validates requests and scores the valid ones of known stations, in one pass.
 
     Columns: request_id, station_id, status, prediction (null unless 'ok').
@@ -240,7 +240,7 @@ def forecast_latest_station_state(spark: SparkSession, root: str, cfg: ForecastC
     )
 
 
-def score_from_history(model: PipelineModel, requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+def score_from_history(model: fc.Forecaster, requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Forecasts for stations at moments, with all inputs looked up in the snapshot history.
 
     Only station_id and requested_at (UTC wall time) of a request count. Its inputs are
@@ -306,6 +306,12 @@ def candidates(run: ForecastRun) -> list[tuple[int, fc.TreeParams]]:
     ]
 
 
+def _fit_each(run: ForecastRun, tried: list[tuple[int, fc.TreeParams]], fit: Callable[[fc.TreeParams], fc.Forecaster]) -> dict[fc.TreeParams, fc.Forecaster]:
+    """The models of all candidates, fitted side by side; equal parameters are fitted once."""
+    distinct = list(dict.fromkeys(params for _, params in tried))
+    return dict(zip(distinct, each_at_once(run.spark, fit, distinct)))
+
+
 def _holdout(run: ForecastRun) -> DataFrame:
     return written(feat.ordered_holdout(feat.numbered_rows(run.train_table), run.cfg.holdout_fraction), "holdout")
 
@@ -317,10 +323,13 @@ def grid_results(run: ForecastRun) -> DataFrame:
     labels = _labels(run.dictionary)
     train_part = held.where(F.col("split") == "train").select(*FEATURE_TABLE_COLUMNS)
     validate = held.where(F.col("split") == "validate").select(*FEATURE_TABLE_COLUMNS)
+    tried = candidates(run)
+    models = _fit_each(
+        run, tried, lambda params: fc.stored_forecaster(spark, run.root, "holdout", params, run.cfg, lambda: (train_part, labels))[0]
+    )
     rows = []
-    for cand, params in candidates(run):
-        model, _ = fc.stored_forecaster(spark, run.root, "holdout", params, run.cfg, lambda: (train_part, labels))
-        err = metrics.error_summary(fc.predict(model, validate), "prediction").select("mae").first()
+    for cand, params in tried:
+        err = metrics.error_summary(fc.predict(models[params], validate), "prediction").select("mae").first()
         rows.append((cand, params.n_estimators, params.learning_rate, params.max_depth, err["mae"]))
     return spark.createDataFrame(
         rows, "candidate int, n_estimators int, learning_rate double, max_depth int, mae double"
@@ -354,9 +363,11 @@ def _folds(run: ForecastRun) -> tuple[DataFrame, DataFrame]:
     return fit, val
 
 
-def year_fold_model(run: ForecastRun, params: fc.TreeParams) -> PipelineModel:
-    fit, _ = _folds(run)
-    labels = _labels(run.dictionary)
+def year_fold_model(run: ForecastRun, params: fc.TreeParams) -> fc.Forecaster:
+    return _year_fold_model(run, params, _folds(run)[0], _labels(run.dictionary))
+
+
+def _year_fold_model(run: ForecastRun, params: fc.TreeParams, fit: DataFrame, labels: list[str]) -> fc.Forecaster:
     model, _ = fc.stored_forecaster(run.spark, run.root, "yearfold", params, run.cfg, lambda: (fit, labels))
     return model
 
@@ -391,11 +402,13 @@ def _generalization_gap(run: ForecastRun) -> DataFrame:
 def grid_search_by_year(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Every candidate fitted on the 2021 fold and ranked by its MAE on 2022."""
     run = ForecastRun(spark, root, cfg)
-    _, val = _folds(run)
+    fit, val = _folds(run)
+    labels = _labels(run.dictionary)
+    tried = candidates(run)
+    models = _fit_each(run, tried, lambda params: _year_fold_model(run, params, fit, labels))
     rows = []
-    for cand, params in candidates(run):
-        model = year_fold_model(run, params)
-        e = metrics.error_summary(fc.predict(model, val), "prediction").first()
+    for cand, params in tried:
+        e = metrics.error_summary(fc.predict(models[params], val), "prediction").first()
         rows.append((cand, params.n_estimators, params.learning_rate, params.max_depth, e["mae"], e["rmse"]))
     res = spark.createDataFrame(
         rows, "candidate int, n_estimators int, learning_rate double, max_depth int, mae double, rmse double"
@@ -423,12 +436,16 @@ def rolling_origin_backtest(spark: SparkSession, root: str, cfg: ForecastConfig
     labels = _labels(run.dictionary)
     params = default_params(run)
     ends = list(BACKTEST_ORIGINS[1:]) + [BACKTEST_END]
+    table = run.train_table
+
+    def fitted(origin: datetime) -> fc.Forecaster:
+        fit = in_time_range(table, BACKTEST_START, origin)
+        return fc.stored_forecaster(spark, root, f"backtest-{origin:%Y%m%d}", params, run.cfg, lambda: (fit, labels))[0]
+
     parts = []
-    for origin, end in zip(BACKTEST_ORIGINS, ends):
-        fit = in_time_range(run.train_table, BACKTEST_START, origin)
-        score = in_time_range(run.train_table, origin, end)
-        name = f"backtest-{origin:%Y%m%d}"
-        model, _ = fc.stored_forecaster(spark, root, name, params, run.cfg, lambda fit=fit: (fit, labels))
+    for origin, end, model in zip(BACKTEST_ORIGINS, ends, each_at_once(spark, fitted, BACKTEST_ORIGINS)):
+        fit = in_time_range(table, BACKTEST_START, origin)
+        score = in_time_range(table, origin, end)
         scored = fc.predict(model, score)
         summary = scored.agg(
             F.count(F.lit(1)).alias("n_score"),
