@@ -209,7 +209,7 @@ def fit_trees(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if data.getNumPartitions() > 2 * cores:
         data = data.coalesce(2 * cores)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     trees, old = [], None
     for t in range(n_trees):
         tree = grow(data, starts, max_depth, min_rows)
@@ -222,7 +222,7 @@ def fit_trees(
             def renewed(block, arrays=arrays, steps=steps, keep=keep):
                 return block[0], keep * block[1] - steps[leaves(block[0], *arrays)]
 
-            old, data = data, data.map(renewed, preservesPartitioning=True).persist(StorageLevel.MEMORY_AND_DISK)
+            old, data = data, data.map(renewed, preservesPartitioning=True).persist(StorageLevel.MEMORY_AND_DISK_DESER)
             if t % CHECKPOINT_TREES == CHECKPOINT_TREES - 1:
                 data.checkpoint()
         weight = 1.0 if t == 0 else learning_rate / 2
