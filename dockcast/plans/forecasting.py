@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockcast.config import DEFAULT, FEATURE_TABLE_COLUMNS, ForecastConfig
@@ -352,8 +352,11 @@ def best_candidate(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT
 
 
 def best_params(run: ForecastRun) -> fc.TreeParams:
-    r = pick_best(grid_results(run)).first()
-    return fc.TreeParams(r["n_estimators"], r["learning_rate"], r["max_depth"], run.cfg.seed)
+    return _params(run, pick_best(grid_results(run)).first())
+
+
+def _params(run: ForecastRun, best: Row) -> fc.TreeParams:
+    return fc.TreeParams(best["n_estimators"], best["learning_rate"], best["max_depth"], run.cfg.seed)
 
 
 def _folds(run: ForecastRun) -> tuple[DataFrame, DataFrame]:
@@ -377,9 +380,9 @@ def validate_by_year(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAU
     return _validate_by_year(ForecastRun(spark, root, cfg))
 
 
-def _validate_by_year(run: ForecastRun) -> DataFrame:
+def _validate_by_year(run: ForecastRun, params: fc.TreeParams | None = None) -> DataFrame:
     fit, val = _folds(run)
-    model = year_fold_model(run, best_params(run))
+    model = year_fold_model(run, params or best_params(run))
     err = metrics.error_summary(fc.predict(model, val), "prediction").select(
         F.col("n_rows").alias("n_validate"), "mae", "rmse"
     )
@@ -391,9 +394,9 @@ def generalization_gap(spark: SparkSession, root: str, cfg: ForecastConfig = DEF
     return _generalization_gap(ForecastRun(spark, root, cfg))
 
 
-def _generalization_gap(run: ForecastRun) -> DataFrame:
+def _generalization_gap(run: ForecastRun, params: fc.TreeParams | None = None) -> DataFrame:
     fit, val = _folds(run)
-    model = year_fold_model(run, best_params(run))
+    model = year_fold_model(run, params or best_params(run))
     tr = metrics.error_summary(fc.predict(model, fit), "prediction").select(F.col("mae").alias("train_mae"))
     va = metrics.error_summary(fc.predict(model, val), "prediction").select(F.col("mae").alias("val_mae"))
     return tr.crossJoin(va).withColumn("gap", F.col("val_mae") - F.col("train_mae"))
@@ -482,16 +485,16 @@ def train_evaluate_forecaster(spark: SparkSession, root: str, cfg: ForecastConfi
     a summary with one row per reported figure: (step, metric, value).
     """
     run = ForecastRun(spark, root, cfg)
-    model, model_path = main_forecaster(run)
+    # Counted first, so that the fits below, which run side by side, find the tables written.
+    counts = count_row(n_stations=run.stations, n_train=run.train_table, n_test=run.test_table).first()
+    (model, model_path), grid = each_at_once(spark, lambda part: part(run), [main_forecaster, grid_results])
     scored = test_predictions(run, model)
     pred_path = export_predictions(scored, fresh_dir(spark, "predictions"))
-    counts = count_row(n_stations=run.stations, n_train=run.train_table, n_test=run.test_table).first()
     model_err = metrics.error_summary(scored, "prediction").first()
     base_err = metrics.error_summary(run.test_table, "lag_1").first()
-    grid = grid_results(run)
     best = pick_best(grid).first()
-    fold = _validate_by_year(run).first()
-    gap = _generalization_gap(run).first()
+    fold = _validate_by_year(run, _params(run, best)).first()
+    gap = _generalization_gap(run, _params(run, best)).first()
     figures = [
         ("select", "n_stations", float(counts["n_stations"])),
         ("features", "n_train", float(counts["n_train"])),

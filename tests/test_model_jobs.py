@@ -84,3 +84,10 @@ def test_whole_job(spark, root, scored):
     assert (got["validate", "year_fold_mae"], got["validate", "generalization_gap"]) == pytest.approx((fold["mae"], gap["gap"]))
     written = forecasting.read_predictions(spark, rows[0]["predictions_path"])
     assert written.count() == len(scored)
+
+
+def test_whole_job_tunes_once(spark, root, monkeypatch):
+    runs, tune = [], forecasting.grid_results
+    monkeypatch.setattr(forecasting, "grid_results", lambda run: runs.append(run) or tune(run))
+    forecasting.train_evaluate_forecaster(spark, root, SMALL)
+    assert len(runs) == 1
