@@ -4,7 +4,8 @@ Each input is cut into at most ``MAX_BINS`` bins once; a row is then one byte pe
 its gradient. A tree grows level by level. For each level every task sums the gradients of
 its rows by open node, input and bin; the sums of all tasks give each node's best split. So
 a level is one short Spark job over compact rows that stay in the executors' storage, and the
-driver handles sums and splits, never rows.
+driver handles sums and splits, never rows. Only the smaller side of each split is summed:
+the other side is what it leaves of the sums of both.
 
 As MLlib's booster does, the first tree is fitted to the label and counts in full. The others
 are fitted to the negative gradient, twice the rest, and count with the step size.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from dockcast.session import checkpoint_root
 
 MAX_BINS = 255
-BLOCK_ROWS = 500_000
+BLOCK_ROWS, PARTITION_ROWS = 500_000, 4_000_000
 # Open nodes whose sums are built in one job, and up to how many bytes of sums the driver adds up itself.
 NODES_AT_ONCE, DRIVER_BYTES = 1024, 32_000_000
 CHECKPOINT_TREES = 10
@@ -86,8 +87,8 @@ def bin_edges(rows: DataFrame, inputs: Sequence[str]) -> list[np.ndarray]:
     return edges
 
 
-def binned(rows: DataFrame, inputs: Sequence[str], label: str, edges: list[np.ndarray]) -> RDD:
-    """Blocks of rows: bin numbers (one array row per input) and the label as first gradient."""
+def binned(rows: DataFrame, inputs: Sequence[str], label: str, edges: list[np.ndarray], parts: int) -> RDD:
+    """Blocks of rows, dealt evenly to partitions: bin numbers (one array row per input) and the label as first gradient."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -108,24 +109,58 @@ def binned(rows: DataFrame, inputs: Sequence[str], label: str, edges: list[np.nd
         if held:
             yield block()
 
-    def arrays(row) -> tuple[np.ndarray, np.ndarray]:
-        return np.frombuffer(row.x, "uint8").reshape(len(inputs), -1), np.frombuffer(row.y)
+    def deal(task: int, found) -> Iterator[tuple]:
+        for i, row in enumerate(found):
+            x, y = np.frombuffer(row.x, "uint8").reshape(len(inputs), -1), np.frombuffer(row.y)
+            for k in range(parts):
+                yield (k + task) % parts, ((task, i), x[:, k::parts].copy(), y[k::parts].copy())
+
+    def joined(dealt) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        pieces = sorted((p for _, p in dealt), key=lambda p: p[0])  # so that reruns agree
+        if pieces:
+            x, y = np.concatenate([x for _, x, _ in pieces], axis=1), np.concatenate([y for _, _, y in pieces])
+            for i in range(0, len(y), BLOCK_ROWS):
+                yield x[:, i : i + BLOCK_ROWS].copy(), y[i : i + BLOCK_ROWS].copy()
 
     data = rows.select(*[F.col(c).cast("double") for c in (*inputs, label)])
-    return data.mapInArrow(pack, "x binary, y binary").rdd.map(arrays)
+    blocks = data.mapInArrow(pack, "x binary, y binary").rdd
+    return blocks.mapPartitionsWithIndex(deal).partitionBy(parts, int).mapPartitions(joined)
+
+
+def reached(x: np.ndarray, tree: tuple, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each wanted node that rows of a block come to, with the places of these rows. No wanted node is below another."""
+    feature, cut, child = (a.tolist() for a in tree)
+    leads = wanted.tolist()
+    for node in range(len(child) - 1, -1, -1):
+        if child[node] != node:
+            leads[node] = leads[node] or leads[child[node]] or leads[child[node] + 1]
+    ahead = [(0, np.arange(x.shape[1]))]
+    while ahead:
+        node, rows = ahead.pop()
+        if wanted[node]:
+            yield node, rows
+            continue
+        above = x[feature[node]].take(rows) > cut[node]
+        for below, side in ((child[node], ~above), (child[node] + 1, above)):
+            if leads[below]:
+                ahead.append((below, rows[side]))
 
 
-def level_sums(blocks, tree: tuple, slot: np.ndarray, n_open: int, starts: np.ndarray) -> np.ndarray:
-    """Row counts and gradient sums by open node and bin, over a task's blocks."""
-    out = np.zeros((2, n_open, int(starts[-1])))
+def level_sums(blocks, tree: tuple, nodes: list[int], starts: np.ndarray) -> np.ndarray:
+    """Row counts and gradient sums by node and bin, over a task's blocks."""
+    out = np.zeros((2, len(nodes), int(starts[-1])))
+    slot = np.full(len(tree[0]), -1)
+    slot[nodes] = np.arange(len(nodes))
     for x, gradient in blocks:
-        at = slot[leaves(x, *tree)]
-        if (at < 0).any():
-            x, gradient, at = x[:, at >= 0], gradient[at >= 0], at[at >= 0]
-        for bins, a, b in zip(x, starts, starts[1:]):
-            key, cells = at * (b - a) + bins, n_open * int(b - a)
-            out[0, :, a:b] += np.bincount(key, minlength=cells).reshape(n_open, -1)
-            out[1, :, a:b] += np.bincount(key, gradient, minlength=cells).reshape(n_open, -1)
+        found = list(reached(x, tree, slot >= 0))
+        at = np.repeat(slot[[node for node, _ in found]], [len(rows) for _, rows in found])
+        rows = np.concatenate([rows for _, rows in found])
+        gradient = gradient.take(rows)
+        for column, a, b in zip(x, starts.tolist(), starts[1:].tolist()):
+            key, cells = at * (b - a), len(nodes) * (b - a)
+            key += column.take(rows)
+            out[0, :, a:b] += np.bincount(key, minlength=cells).reshape(len(nodes), -1)
+            out[1, :, a:b] += np.bincount(key, gradient, minlength=cells).reshape(len(nodes), -1)
     return out
 
 
@@ -143,52 +178,71 @@ def best_splits(sums: np.ndarray, starts: np.ndarray, min_rows: int) -> list[tup
         fits = (n >= min_rows) & (rest >= min_rows)
         gain = np.where(fits, s**2 / np.maximum(n, 1) + other**2 / np.maximum(rest, 1) - whole**2 / total, -np.inf)
         at = gain.argmax(axis=1)
-        for i in np.flatnonzero(gain[np.arange(len(at)), at] > top):
+        # Inputs that part the rows alike tie but for rounding: the first of them wins.
+        for i in np.flatnonzero(gain[np.arange(len(at)), at] > top * (1 + 1e-9)):
             k = at[i]
             top[i] = gain[i, k]
             best[i] = (f, int(k), float(top[i]), float(n[i, k]), float(s[i, k]), float(rest[i, k]), float(other[i, k]))
     return best
 
 
-def _level(data: RDD, tree: tuple, opened: list[int], starts: np.ndarray, min_rows: int) -> list[tuple | None]:
-    """The best split of each open node."""
-    slot = np.full(len(tree[0]), -1)
-    slot[opened] = np.arange(len(opened))
-    n_open = len(opened)
-    if 16 * n_open * int(starts[-1]) * data.getNumPartitions() <= DRIVER_BYTES:
-        sums = data.mapPartitions(lambda blocks: [level_sums(blocks, tree, slot, n_open, starts)]).collect()
-        return best_splits(np.sum(sums, axis=0), starts, min_rows)
-    groups = min(data.getNumPartitions(), n_open)
+def _added(data: RDD, tree: tuple, nodes: list[int], starts: np.ndarray) -> np.ndarray:
+    """The sums of some nodes over all tasks, added up by the driver."""
+    return np.sum(data.mapPartitions(lambda blocks: [level_sums(blocks, tree, nodes, starts)]).collect(), axis=0)
+
+
+def _dealt_splits(data: RDD, tree: tuple, nodes: list[int], starts: np.ndarray, min_rows: int) -> list[tuple | None]:
+    """The best split of each node, from sums that tasks add up."""
+    groups = min(data.getNumPartitions(), len(nodes))
 
     def dealt(task: int, blocks) -> Iterator[tuple]:
-        sums = level_sums(blocks, tree, slot, n_open, starts)
+        sums = level_sums(blocks, tree, nodes, starts)
         return ((g, (task, sums[:, g::groups])) for g in range(groups))
 
     def added(parts) -> list[tuple | None]:  # in the order of tasks, so that reruns agree
         return best_splits(sum(x for _, x in sorted(parts, key=lambda p: p[0])), starts, min_rows)
 
     found = dict(data.mapPartitionsWithIndex(dealt).groupByKey(groups).mapValues(added).collect())
-    return [found[i % groups][i // groups] for i in range(n_open)]
+    return [found[i % groups][i // groups] for i in range(len(nodes))]
 
 
 def grow(data: RDD, starts: np.ndarray, max_depth: int, min_rows: int) -> Tree:
     """A tree fitted to the gradients; its cuts are bin numbers."""
+
+    def few(nodes: Sequence) -> bool:
+        return 16 * len(nodes) * int(starts[-1]) * data.getNumPartitions() <= DRIVER_BYTES
+
     tree = Tree()
     opened = [tree.add(0.0)]
+    sums, pairs = None, []  # of the level above; (place of the split node, smaller side, larger side)
     for _ in range(max_depth):
-        following = []
         arrays = tree.arrays()
-        for i in range(0, len(opened), NODES_AT_ONCE):
-            nodes = opened[i : i + NODES_AT_ONCE]
-            for node, split in zip(nodes, _level(data, arrays, nodes, starts, min_rows)):
-                if split is None:
-                    continue
-                f, k, gain, *sides = split
-                if node == 0:
-                    tree.value[0] = (sides[1] + sides[3]) / (sides[0] + sides[2])
-                left, right = tree.add(sides[1] / sides[0]), tree.add(sides[3] / sides[2])
-                tree.feature[node], tree.cut[node], tree.child[node], tree.gain[node] = f, k, left, gain
-                following += [child for child, n in ((left, sides[0]), (right, sides[2])) if n >= 2 * min_rows]
+        if sums is not None and few(pairs):
+            above, small, large = (list(x) for x in zip(*pairs))
+            part = _added(data, arrays, small, starts)
+            place = {node: i for i, node in enumerate(small + large)}
+            sums = np.concatenate([part, sums[:, above] - part], axis=1)[:, [place[node] for node in opened]]
+            sums[1][sums[0] == 0] = 0.0  # an empty bin keeps no rounding error, which could move a cut
+        else:
+            sums = _added(data, arrays, opened, starts) if few(opened) else None
+        if sums is not None:
+            splits = best_splits(sums, starts, min_rows)
+        else:
+            some = [opened[i : i + NODES_AT_ONCE] for i in range(0, len(opened), NODES_AT_ONCE)]
+            splits = [split for nodes in some for split in _dealt_splits(data, arrays, nodes, starts, min_rows)]
+        following, pairs = [], []
+        for i, (node, split) in enumerate(zip(opened, splits)):
+            if split is None:
+                continue
+            f, k, gain, *sides = split
+            if node == 0:
+                tree.value[0] = (sides[1] + sides[3]) / (sides[0] + sides[2])
+            left, right = tree.add(sides[1] / sides[0]), tree.add(sides[3] / sides[2])
+            tree.feature[node], tree.cut[node], tree.child[node], tree.gain[node] = f, k, left, gain
+            large = [child for child, n in ((left, sides[0]), (right, sides[2])) if n >= 2 * min_rows]
+            if large:
+                following += large
+                pairs.append((i, left, right) if sides[0] <= sides[2] else (i, right, left))
         opened = following
         if not opened:
             break
@@ -205,10 +259,9 @@ def fit_trees(
     checkpoint_root(rows.sparkSession)
     edges = bin_edges(rows, inputs)
     starts = np.cumsum([0] + [len(e) + 1 for e in edges])
-    data = binned(rows, inputs, label, edges)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if data.getNumPartitions() > 2 * cores:
-        data = data.coalesce(2 * cores)
+    parts = cores * -(-rows.count() // (cores * PARTITION_ROWS))
+    data = binned(rows, inputs, label, edges, parts)
     data = data.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     trees, old = [], None
     for t in range(n_trees):
@@ -220,7 +273,10 @@ def fit_trees(
             arrays, steps = tree.arrays(), np.array(tree.value) * scale
 
             def renewed(block, arrays=arrays, steps=steps, keep=keep):
-                return block[0], keep * block[1] - steps[leaves(block[0], *arrays)]
+                x, gradient = block[0], keep * block[1]
+                for leaf, rows in reached(x, arrays, arrays[2] == np.arange(len(steps))):
+                    gradient[rows] -= steps[leaf]
+                return x, gradient
 
             old, data = data, data.map(renewed, preservesPartitioning=True).persist(StorageLevel.MEMORY_AND_DISK_DESER)
             if t % CHECKPOINT_TREES == CHECKPOINT_TREES - 1:

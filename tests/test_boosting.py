@@ -34,3 +34,25 @@ def test_sums_added_by_tasks_give_the_same_trees(spark, monkeypatch):
     for one, other in zip(trees, boosting.fit_trees(df, ["a", "b"], "y", 3, 0.1, 4), strict=True):
         assert one.feature == other.feature and one.cut == other.cut
         np.testing.assert_allclose(one.value, other.value)
+
+
+def test_rows_of_one_partition_are_dealt_to_all(spark):
+    df = spark.createDataFrame(ROWS, "a double, b double, y double").coalesce(1)
+    edges = boosting.bin_edges(df, ["a", "b"])
+    blocks = boosting.binned(df, ["a", "b"], "y", edges, 3).glom().collect()
+    assert sorted(sum(len(y) for _, y in part) for part in blocks) == [133, 133, 134]
+    assert sorted(np.concatenate([y for part in blocks for _, y in part])) == sorted(r[2] for r in ROWS)
+
+
+def test_only_the_smaller_side_of_a_split_is_summed(spark, monkeypatch):
+    summed, added = [], boosting._added
+
+    def seen(data, tree, nodes, starts):
+        summed.append(sums := added(data, tree, nodes, starts))
+        return sums
+
+    monkeypatch.setattr(boosting, "_added", seen)
+    boosting.fit_trees(spark.createDataFrame(ROWS, "a double, b double, y double"), ["a", "b"], "y", 1, 0.1, 4)
+    rows = [s[0].sum() / 2 for s in summed]  # each row counts once for each of two inputs
+    assert rows[0] == len(ROWS) and len(rows) > 2
+    assert all(n <= len(ROWS) / 2 for n in rows[1:])
