@@ -32,7 +32,7 @@ from dockcast.session import input_key, path_exists, store_dir, write_marker
 CODE_COL = "_station_code"
 PREDICTION = "prediction"
 # Part of every stored model's key: raise it when ingest rules, features or the fit change.
-PIPELINE_VERSION = 2
+PIPELINE_VERSION = 3
 
 
 @dataclass(frozen=True)
