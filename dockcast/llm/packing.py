@@ -16,6 +16,7 @@ from dockcast.llm.tokens import byte_level_encoder, vocabulary
 
 END_OF_DOCUMENT = 0
 BLOCK_TOKENS = 1 << 22  # tokens packed at once, about; 16 MB of ids
+BATCH_PIECES = 1024  # pieces that leave a task at once
 
 
 def pack_lengths(counts: dict[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:
@@ -64,6 +65,15 @@ def places(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, int]
     return sequence, offset, sequences
 
 
+def small_batches(pieces: list[tuple], sequence: np.ndarray, offset: np.ndarray, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Packed pieces, few at once: Spark and its Python worker hold each batch several times."""
+    for i in range(0, len(pieces), BATCH_PIECES):
+        part = slice(i, i + BATCH_PIECES)
+        *columns, values = zip(*pieces[part])
+        columns += [sequence[part], offset[part], values]
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
+
+
 def pack(
     docs: DataFrame,
     path: str,
@@ -97,18 +107,17 @@ def pack(
                     tokens += n
                 if tokens >= block_tokens:
                     yield block
-                    block, tokens = [], 0
+                    block.clear()
+                    tokens = 0
         if block:
             yield block
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
+        fields = pa.schema(zip(names, [id_kind, *[pa.int64()] * 5, pa.binary() if sql == "binary" else pa.int64()]))
         for block in blocks(batches):
-            doc_ids, *numbers, values = zip(*block)
-            sequence, offset, n = places(np.array(numbers[1]), size)
-            columns = [doc_ids, *numbers, first + sequence, offset]
-            kinds = [id_kind, *[pa.int64()] * 5, pa.binary() if sql == "binary" else pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip([*columns, values], kinds)], names=names)
+            sequence, offset, n = places(np.array([piece[2] for piece in block]), size)
+            yield from small_batches(block, first + sequence, offset, fields)
             first += n
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The parts of a text within which a byte-level vocabulary merges.
 PARTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-KEPT_WORDS = 1 << 19  # words whose ids a worker remembers for each vocabulary; about 100 MB
+KEPT_WORDS = 1 << 18  # words after which a worker forgets those not met since as many before; at most about 80 MB
 LONG_WORD = 256  # longer ones are encoded each time
 SECTION = 1 << 20  # characters cut into words at once
 
@@ -32,9 +32,17 @@ class Known(dict):
 
     def __init__(self, compute: Callable):
         self.compute = compute
+        self.before: dict = {}
+
+    def age(self) -> None:
+        """Forgets the keys that were not asked for since the last call, and keeps the others until the next."""
+        self.before = dict(self)
+        self.clear()
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.before.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= LONG_WORD:
             self[key] = value
         return value
@@ -50,7 +58,7 @@ class WordEncoder:
     """
 
     def __init__(self, encode: Callable[[str], Sequence[int]], gap: str, size: int):
-        self.size = size
+        self.encode, self.size = encode, size
         self.words = re.compile(f"[{gap}]*[^{gap}]+|[{gap}]+")
         self.border = re.compile(f"(?<=[^{gap}])(?=[{gap}])")
         self.known = Known(lambda word: array("I", encode(word)).tobytes())
@@ -64,10 +72,12 @@ class WordEncoder:
         yield text[start:]
 
     def __call__(self, texts: Sequence[str]) -> list[bytes]:
+        return [b"".join(map(self.section, self.sections(text))) for text in texts]
+
+    def section(self, text: str) -> bytes:
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        ids = self.known.__getitem__
-        return [b"".join(b"".join(map(ids, self.words.findall(part))) for part in self.sections(text)) for text in texts]
+            self.known.age()
+        return b"".join(map(self.known.__getitem__, self.words.findall(text)))
 
 
 def byte_characters() -> dict[int, str]:

@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from dockcast.llm import packing
@@ -66,3 +67,12 @@ def test_blocks_and_tasks_number_their_own_sequences(spark, vocabularies):
         assert [o for o, _ in members] == list(np.cumsum([0, *(n for _, n in members)]))[:-1]
         assert sum(n for _, n in members) <= 1024
     assert {r["doc_id"] for r in pieces} == set(range(1, 301))
+
+
+def test_pieces_leave_in_small_batches():
+    """A block is packed as one, but its ids never travel as one."""
+    pieces = [(i, 0, 1024, 1024, bytes(4096)) for i in range(2500)]
+    fields = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")] + [("ids", pa.binary())])
+    batches = list(packing.small_batches(pieces, np.arange(2500), np.zeros(2500, "int64"), fields))
+    assert max(b.nbytes for b in batches) < 5 << 20
+    assert [x for b in batches for x in b["sequence_id"].to_pylist()] == [x for b in batches for x in b["doc_id"].to_pylist()] == list(range(2500))

@@ -56,3 +56,13 @@ def test_very_long_texts(vocabularies, text):
     got = tokens.byte_level_encoder(os.path.join(vocabularies, "byte_bpe_50k.json"))(["a", text, ""])
     assert np.frombuffer(got[1], "<u4").tolist() == whole(vocabularies, text)
     assert got[0] and got[2] == b""
+
+
+def test_memory_of_words_is_bounded_within_a_call(vocabularies, monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 50)
+    full = full_tokenizer(vocabularies, False)
+    encoder = tokens.WordEncoder(lambda word: full.encode(word, add_special_tokens=False).ids, tokens.SPACE, 1)
+    texts = [" ".join(f"n{i}x{k}" for k in range(20)) + " again" for i in range(40)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder(texts)] == [whole(vocabularies, t) for t in texts]
+    assert len(encoder.known) <= 50 + 21
+    assert len(encoder.known.before) <= 50 + 21
