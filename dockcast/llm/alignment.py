@@ -1,8 +1,8 @@
 """Alignment of two tokenizers' ids over the same texts, with corpus-wide pair counts.
 
-Both tokenizers encode a text whole. Where a token of either starts with a space at the
-same byte, the text is cut, and the windows between such anchors are aligned on their
-own. Windows are mostly single words, so a worker aligns each combination of ids once.
+Neither tokenizer merges across a space that follows a word. So a text is cut there, and
+the windows between such places are encoded and aligned on their own. Windows are mostly
+single words, so a worker encodes and aligns each different one once.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm.common import documents, map_texts, materialize
-from dockcast.llm.tokens import Known, byte_characters, byte_level_encoder, piece_encoder, vocabulary
+from dockcast.llm.tokens import SPACE, Known, byte_characters, byte_level_encoder, piece_encoder, vocabulary
 
-KEPT_WINDOWS = 1 << 18  # aligned windows that a worker remembers; about 120 MB
-KEPT_LINKS = 1 << 22  # links in them
+KEPT_WINDOWS = 1 << 20  # aligned windows that a worker remembers; about 300 MB
+KEPT_LINKS = 1 << 23  # links in them
+#: Text up to the next space that follows a character other than white space.
+WINDOW = re.compile(f"[{SPACE}]*+[^{SPACE}]++(?:(?! )[{SPACE}]++[^{SPACE}]*+)*+|[{SPACE}]++")
 SHARED_PAIRS = 1 << 19  # rows of the pair table that every executor may hold
 
 
@@ -71,72 +73,67 @@ class Aligner:
     def __init__(self, path_a: str, path_b: str):
         self.encoders = byte_level_encoder(path_a, markers=False), piece_encoder(path_b)
         self.tokens = byte_level_tokens(path_a), piece_tokens(path_b)
-        self.lengths = [np.array([len(t) for t in tokens]) for tokens in self.tokens]
-        self.spaced = [np.array([t.startswith(b" ") for t in tokens]) for tokens in self.tokens]
         self.forget()
 
     def forget(self) -> None:
-        self.windows = Known(self.add)  # numbers of windows by their ids
-        self.texts: list[str] = []  # the groups of a window
-        self.data: list[bytes] = []  # its bytes, or nothing if the two sides differ
-        self.groups, self.links, self.first = array("q"), array("q"), array("q", [0])
-
-    def add(self, key: tuple[bytes, bytes]) -> int:
-        """Aligns a window of ids and numbers it."""
-        a, b = (memoryview(ids).cast("I").tolist() for ids in key)
+        self.windows = Known(self.add)  # numbers of windows by their text; 0 if tokens don't give the text back
+        self.texts = [""]  # the groups of a window
+        self.sizes = array("i", [0, 0, 0])  # its A tokens, B tokens and groups
+        self.links, self.first = array("q"), array("q", [0, 0])
+
+    def add(self, window: str) -> int:
+        """Encodes and aligns a window and numbers it."""
+        a, b = (encoder.encode(window) for encoder in self.encoders)
         bytes_a, bytes_b = ([tokens[i] for i in ids] for tokens, ids in zip(self.tokens, (a, b)))
-        groups, from_a, from_b = [], 0, 0
-        for i, j, closed in overlaps(bytes_a, bytes_b):
-            self.links.append(a[i] * len(self.tokens[1]) + b[j])
-            if closed:
-                groups.append(",".join(map(str, a[from_a : i + 1])) + "|" + ",".join(map(str, b[from_b : j + 1])))
-                from_a, from_b = i + 1, j + 1
-        whole = b"".join(bytes_a)
-        self.data.append(whole if whole == b"".join(bytes_b) else b"")
+        if not b"".join(bytes_a) == b"".join(bytes_b) == window.encode():
+            return 0
+        groups, from_a, from_b, size_b = [], 0, 0, len(self.tokens[1])
+        if len(a) == 1 or len(b) == 1:  # one token overlaps all of the other side
+            self.links.extend([x * size_b + y for x in a for y in b])
+            groups.append(",".join(map(str, a)) + "|" + ",".join(map(str, b)))
+        else:
+            for i, j, closed in overlaps(bytes_a, bytes_b):
+                self.links.append(a[i] * size_b + b[j])
+                if closed:
+                    groups.append(",".join(map(str, a[from_a : i + 1])) + "|" + ",".join(map(str, b[from_b : j + 1])))
+                    from_a, from_b = i + 1, j + 1
         self.texts.append(";".join(groups))
-        self.groups.append(len(groups))
+        self.sizes.extend((len(a), len(b), len(groups)))
         self.first.append(len(self.links))
         return len(self.texts) - 1
 
-    def cut(self, ids: list[np.ndarray]) -> tuple[np.ndarray, list[tuple[bytes, bytes]]]:
-        """Where windows start, in bytes, and the ids of each: cuts lie where both sides start a token with a space."""
-        starts = [np.cumsum(lengths[x]) - lengths[x] for lengths, x in zip(self.lengths, ids)]
-        spaced = [np.flatnonzero(marks[x]) for marks, x in zip(self.spaced, ids)]
-        at, *shared = np.intersect1d(starts[0][spaced[0]], starts[1][spaced[1]], assume_unique=True, return_indices=True)
-        edges = [[*(4 * places[k]).tolist(), 4 * len(x)] for places, k, x in zip(spaced, shared, ids)]
-        data = [x.tobytes() for x in ids]
-        sides = ([d[i:j] for i, j in zip(e, e[1:])] for d, e in zip(data, edges))
-        return at, list(zip(*sides))
+    def cut(self, text: bytes) -> list[int]:
+        """The numbers of a text's windows in order; none if a tokenizer doesn't give the text back."""
+        spaced = " " + text.decode("utf-8", "replace")
+        if not text or spaced.encode()[1:] != text:
+            return []
+        found = list(map(self.windows.__getitem__, WINDOW.findall(spaced)))
+        if 0 in found:  # what one window lacks, another could still hold: the whole text decides
+            found = [self.add(spaced)]
+        return found if found[0] else []
 
     def __call__(self, texts: list[bytes], payload: Callable[[str], str]) -> list[pa.Array]:
         """n_a, n_b, n_groups, n_links, the payload of the groups, and the different links of each text."""
         if len(self.texts) > KEPT_WINDOWS or len(self.links) > KEPT_LINKS:
             self.forget()
-        spaced = [" " + t.decode("utf-8", "replace") for t in texts]
-        packed = [[np.frombuffer(ids, "<u4") for ids in encode(spaced)] for encode in self.encoders]
-        # Texts whose tokens have another length can't be cut; the rest is compared byte for byte.
-        use = [i for i, t in enumerate(texts) if t and all(int(lengths[ids[i]].sum()) == len(t) + 1 for lengths, ids in zip(self.lengths, packed))]
-        at, keys = self.cut([np.concatenate([np.zeros(0, "<u4"), *(ids[i] for i in use)]) for ids in packed])
-        window = np.fromiter(map(self.windows.__getitem__, keys), np.int64, len(keys))
-        edges = np.searchsorted(at, np.cumsum([0, *(len(texts[i]) + 1 for i in use)]))
-        order, whole, sound = window.tolist(), [""] * len(texts), np.zeros(len(texts), bool)
-        for i, low, high in zip(use, edges, edges[1:]):
-            if b"".join(map(self.data.__getitem__, order[low:high])) == b" " + texts[i]:
-                sound[i], whole[i] = True, payload(";".join(map(self.texts.__getitem__, order[low:high])))
-        counts = [np.array([len(x) for x in ids], np.int64) * sound for ids in packed]
-        owner = np.repeat(np.array(use, np.int64), np.diff(edges))
-        window, owner = window[sound[owner]], owner[sound[owner]]
-        first, groups, links = (np.frombuffer(x, np.int64) if len(x) else np.zeros(0, np.int64) for x in (self.first, self.groups, self.links))
+        cuts, whole = [], []
+        for text in texts:
+            found = self.cut(text)
+            cuts.append(np.array(found, np.int64))
+            whole.append(payload(";".join(map(self.texts.__getitem__, found))) if found else "")
+        window, owner = np.concatenate(cuts), np.repeat(np.arange(len(texts)), [len(x) for x in cuts])
+        first, links = (np.frombuffer(x, np.int64) if len(x) else np.zeros(0, np.int64) for x in (self.first, self.links))
+        sizes = np.frombuffer(self.sizes, np.int32).reshape(-1, 3)
         size = first[window + 1] - first[window]
         within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
         span = len(self.tokens[0]) * len(self.tokens[1])
         found, times = np.unique(np.repeat(owner, size) * span + links[np.repeat(first[window], size) + within], return_counts=True)
         of, pair = np.divmod(found, span)
         a, b = np.divmod(pair, len(self.tokens[1]))
-        per_text = [np.bincount(owner, weights, len(texts)).astype(np.int64) for weights in (groups[window], size)]
+        per_text = [np.bincount(owner, weights, len(texts)).astype(np.int64) for weights in (*sizes[window].T, size)]
         kinds = [pa.array(x.astype(np.int32)) for x in (a, b, times)]
         pairs = pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(texts) + 1)), pa.int32()), pa.StructArray.from_arrays(kinds, ["a", "b", "times"]))
-        return [*map(pa.array, counts), *map(pa.array, per_text), pa.array(whole), pairs]
+        return [*map(pa.array, per_text), pa.array(whole), pairs]
 
 
 @functools.cache

@@ -110,6 +110,14 @@ def test_forgetting_and_few_shared_pairs_change_nothing(spark, paths, monkeypatc
     assert scores == {i: x for i, x in want.items() if x != (0, 0)}
 
 
+def test_words_are_remembered_once(paths):
+    """Each different window is kept with its alignment only, not also with the ids of either tokenizer."""
+    aligner = alignment.Aligner(*paths)
+    before = [len(encoder.known) for encoder in aligner.encoders]
+    aligner([rows.prose(901, 300).encode()], str)
+    assert [len(encoder.known) for encoder in aligner.encoders] == before
+
+
 def test_odd_rows(odd, no_documents, paths):
     assert alignment.align(odd, *paths).count() == odd.count()
     assert alignment.align(no_documents, *paths).count() == 0
